@@ -199,3 +199,101 @@ def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_top_products(Warehouse(spark, root))
+
+
+def _silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    from emporium.plans.quality import SILVER_INPUTS
+    w = Warehouse(spark, root)
+    return {name: w[name] for name in SILVER_INPUTS}
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from emporium.plans import quality
+    return quality.quality_report(_silver(spark, root))
+
+
+def quality_failures(spark: SparkSession, root: str) -> DataFrame:
+    from emporium.plans import quality
+    return quality.quality_failures(_silver(spark, root))
+
+
+def ingestion_volume_daily(spark: SparkSession, root: str) -> DataFrame:
+    from emporium.plans import ingestion
+    from emporium.sources.tables import read_all_raw
+    return ingestion.ingestion_volume_daily(read_all_raw(spark, root))
+
+
+def repeated_keys_report(spark: SparkSession, root: str) -> DataFrame:
+    from emporium.plans import ingestion
+    from emporium.sources.tables import read_all_raw
+    return ingestion.repeated_keys_report(read_all_raw(spark, root))
+
+
+def late_children_report(spark: SparkSession, root: str) -> DataFrame:
+    from emporium.plans import ingestion
+    from emporium.sources.tables import read_all_raw
+    return ingestion.late_children_report(read_all_raw(spark, root))
+
+
+# ---------------------------------------------------------------- stored refreshes
+
+def refresh_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
+    """Build all 25 models as stored tables under a fresh folder; report row counts."""
+    from emporium.plans import warehouse
+    from emporium.session import new_run_dir
+    from emporium.sources.tables import read_all_raw
+    return warehouse.refresh(spark, read_all_raw(spark, root), new_run_dir(spark, "warehouse"), 1)
+
+
+def _two_waves(spark: SparkSession, root: str, refresh_affected: bool = False,
+               stop_after: int | None = None) -> DataFrame:
+    from emporium.plans import warehouse
+    from emporium.session import new_run_dir
+    from emporium.sources.tables import read_all_raw
+    raw = read_all_raw(spark, root)
+    cut = warehouse.midpoint_cut(raw["raw_orders"])
+    store = new_run_dir(spark, "warehouse")
+    warehouse.refresh(spark, warehouse.up_to(raw, cut), store, 1)
+    if stop_after is not None:
+        try:
+            warehouse.refresh(spark, raw, store, 2, refresh_affected, stop_after=stop_after)
+        except warehouse.RefreshStopped:
+            pass
+    warehouse.refresh(spark, raw, store, 2, refresh_affected)
+    return warehouse.read_model(spark, store, "fact_orders")
+
+
+def refresh_warehouse_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """First build up to a cut, one incremental wave with everything; fact_orders after."""
+    return _two_waves(spark, root)
+
+
+def refresh_warehouse_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """As the incremental refresh, but the wave stops after 12 model writes and is rerun."""
+    return _two_waves(spark, root, stop_after=12)
+
+
+def fact_orders_refresh_affected(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental wave that also recomputes orders touched by late children."""
+    return _two_waves(spark, root, refresh_affected=True)
+
+
+def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Merge typed order items landed after a cut into bronze items built before it."""
+    from emporium.operators.upsert import upsert
+    from emporium.plans import bronze, warehouse
+    from emporium.session import new_run_dir
+    from emporium.sources.tables import read_raw
+    from emporium.specs import INGESTED_AT
+    from pyspark.sql import functions as F
+    raw = read_raw(spark, root, "raw_order_items")
+    cut = warehouse.midpoint_cut(raw)
+    store = new_run_dir(spark, "upsert")
+    target_path = f"{store}/target"
+    bronze.bronze_order_items(raw.where(F.col(INGESTED_AT) <= F.lit(cut))) \
+        .write.parquet(target_path)
+    delta = bronze.bronze_order_items(raw.where(F.col(INGESTED_AT) > F.lit(cut)), newest=False)
+    merged_path = f"{store}/merged"
+    upsert(spark.read.parquet(target_path), delta, ["order_id", "order_item_id"],
+           latest_by="ingested_at").write.parquet(merged_path)
+    return spark.read.parquet(merged_path)
