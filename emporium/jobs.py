@@ -297,3 +297,230 @@ def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
     upsert(spark.read.parquet(target_path), delta, ["order_id", "order_item_id"],
            latest_by="ingested_at").write.parquet(merged_path)
     return spark.read.parquet(merged_path)
+
+
+# ---------------------------------------------------------------- extraction
+
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The raw tables seen as relational sources (without ``_ingested_at``)."""
+    from emporium.sources.extract import source_of
+    from emporium.sources.tables import read_raw
+    from emporium.specs import SPECS
+    return {n: source_of(read_raw(spark, root, n), s) for n, s in SPECS.items()}
+
+
+def _stored_marks(spark: SparkSession, root: str) -> DataFrame:
+    from emporium.sources.tables import read_parquet_table
+    return read_parquet_table(spark, root, "extract_marks")
+
+
+def run_time_after_marks(marks: DataFrame, days: int = 1):
+    """A run time one day after the last saved mark."""
+    import datetime
+    last = marks.agg(F_max("updated_at")).first()[0]
+    return last + datetime.timedelta(days=days)
+
+
+def F_max(col: str):
+    from pyspark.sql import functions as F
+    return F.max(col)
+
+
+def extract_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the integer-cursor tables strictly above their stored marks."""
+    from pyspark.sql import functions as F
+    from emporium.sources.extract import extract, read_marks
+    from emporium.specs import SPECS
+    marks = read_marks(_stored_marks(spark, root))
+    sources = _sources(spark, root)
+    parts = [extract(sources[n], s, marks.get(n)).select(
+        F.lit(n).alias("table_name"), F.col(s.cursor[0]).cast("bigint").alias("cursor"))
+        for n, s in SPECS.items() if s.strategy == "column"]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def extract_by_keyset(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the text-cursor tables whose key tuple lies after their keyset marks."""
+    from pyspark.sql import functions as F
+    from emporium.sources.extract import extract, read_marks, row_key
+    from emporium.specs import SPECS
+    marks = read_marks(_stored_marks(spark, root))
+    sources = _sources(spark, root)
+    parts = [extract(sources[n], s, marks.get(n)).select(
+        F.lit(n).alias("table_name"), row_key(s).alias("row_key"))
+        for n, s in SPECS.items() if s.strategy == "keyset"]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def assign_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All order items numbered into 5,000-row batches after the stored batch count."""
+    from emporium.sources.extract import assign_batches as number, read_marks, row_key
+    from emporium.specs import spec
+    s = spec("raw_order_items")
+    mark = read_marks(_stored_marks(spark, root)).get(s.name)
+    numbered = number(_sources(spark, root)[s.name], s, mark.batch_number if mark else 0)
+    return numbered.select(row_key(s).alias("row_key"), "batch_number")
+
+
+def next_page(spark: SparkSession, root: str) -> DataFrame:
+    """The next 5,000 order items after the stored keyset mark, ranked by cursor."""
+    from emporium.sources.extract import next_page as page, read_marks
+    from emporium.specs import spec
+    s = spec("raw_order_items")
+    mark = read_marks(_stored_marks(spark, root)).get(s.name)
+    return page(_sources(spark, root)[s.name], s, mark)
+
+
+def _extract_run(spark: SparkSession, root: str):
+    from emporium.session import new_run_dir
+    from emporium.sources.extract_run import extract_all
+    work = new_run_dir(spark, "extract")
+    marks = _stored_marks(spark, root)
+    return extract_all(spark, _sources(spark, root), f"{work}/landing", f"{work}/state",
+                       run_time_after_marks(marks), initial_state=marks)
+
+
+def extract_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Extract every table above its mark, land dated JSON batches, save new marks."""
+    return _extract_run(spark, root).extracted
+
+
+def land_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of the files one extraction run landed."""
+    return _extract_run(spark, root).manifest
+
+
+def advance_marks(spark: SparkSession, root: str) -> DataFrame:
+    """The extraction state after one run over every table."""
+    return _extract_run(spark, root).state
+
+
+def extract_resume_after_stop(spark: SparkSession, root: str,
+                              table: str = "raw_order_items", stop_batch: int = 2) -> DataFrame:
+    """Stop a run after landing batch k of a table, resume later; count landings per row."""
+    import datetime
+    from pyspark.sql import functions as F
+    from emporium.session import new_run_dir
+    from emporium.sources import landing
+    from emporium.sources.extract import (
+        assign_batches as number, extract, read_marks, row_key)
+    from emporium.sources.extract_run import extract_all
+    from emporium.specs import spec
+    s = spec(table)
+    work = new_run_dir(spark, "extract-resume")
+    land_root, state_root = f"{work}/landing", f"{work}/state"
+    marks_df = _stored_marks(spark, root)
+    sources = _sources(spark, root)
+    mark = read_marks(marks_df).get(table)
+    t1 = run_time_after_marks(marks_df)
+    t2 = t1 + datetime.timedelta(hours=1)
+    batches = number(extract(sources[table], s, mark), s, mark.batch_number if mark else 0) \
+        .select("batch_number").distinct().count()
+    k = max(1, min(stop_batch, batches))
+    if k > 1:
+        extract_all(spark, sources, land_root, state_root, t1, (table,), marks_df,
+                    max_batches=k - 1)
+
+    def stop(name, manifest):
+        raise InterruptedError(f"stopped after landing {name}")
+
+    try:
+        extract_all(spark, sources, land_root, state_root, t1, (table,), marks_df,
+                    max_batches=1, before_save=stop)
+    except InterruptedError:
+        pass
+    extract_all(spark, sources, land_root, state_root, t2, (table,), marks_df)
+    files = landing.read_landed_files(spark, land_root, table)
+    records = landing.read_records(files, s)
+    return records.groupBy(row_key(s).alias("row_key")).agg(F.count(F.lit(1)).alias("landings"))
+
+
+# ---------------------------------------------------------------- loading
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed files (file_path relative to the landing root, body)."""
+    from emporium.sources.tables import read_parquet_table
+    return read_parquet_table(spark, root, "landing_files").select("file_path", "body")
+
+
+def busiest_day(files: DataFrame, table: str | None = None) -> str | None:
+    """The day folder holding the most files (earliest on ties), as 'YYYY-MM-DD'."""
+    from pyspark.sql import functions as F
+    from emporium.sources.landing import day_of, table_of
+    if table is not None:
+        files = files.where(table_of(F.col("file_path")) == table)
+    top = (files.groupBy(day_of(F.col("file_path")).alias("day")).count()
+           .orderBy(F.desc("count"), "day").first())
+    return top.day if top else None
+
+
+def read_landing_files(spark: SparkSession, root: str,
+                       table: str = "raw_order_payments") -> DataFrame:
+    """Every record of one table's complete landed arrays, all columns as text."""
+    from emporium.sources import landing
+    from emporium.specs import spec
+    s = spec(table)
+    records = landing.read_records(landing.files_of(_landed(spark, root), table), s)
+    return records.select(*s.raw_columns, "file_path")
+
+
+def _load(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
+    from emporium.session import new_run_dir
+    from emporium.sources import landing
+    from emporium.specs import spec
+    s = spec(table)
+    work = new_run_dir(spark, "load")
+    raw_path, rejects_path = f"{work}/raw/{table}", f"{work}/rejects/{table}"
+    good, _ = landing.load_files(files, s, raw_path, rejects_path)
+    return spark.read.schema(good.schema).parquet(raw_path)
+
+
+def load_landing_backfill(spark: SparkSession, root: str,
+                          table: str = "raw_order_payments") -> DataFrame:
+    """Load every landed file of one table, whatever its date, setting rejects aside."""
+    from emporium.sources import landing
+    return _load(spark, landing.files_of(_landed(spark, root), table), table)
+
+
+def load_landing_day(spark: SparkSession, root: str, table: str = "raw_order_payments",
+                     day: str | None = None) -> DataFrame:
+    """Load one day folder of one table (the busiest one unless given)."""
+    from emporium.sources import landing
+    files = _landed(spark, root)
+    day = day or busiest_day(files, table) or "1970-01-01"
+    return _load(spark, landing.files_of(files, table, day), table)
+
+
+def load_all_tables_report(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Load one day's files of all nine tables and report what loaded and was rejected."""
+    from emporium.session import new_run_dir
+    from emporium.sources import landing
+    from emporium.specs import RAW_TABLES, spec
+    files = _landed(spark, root)
+    day = day or busiest_day(files) or "1970-01-01"
+    work = new_run_dir(spark, "load-day")
+    for table in RAW_TABLES:
+        landing.load_files(landing.files_of(files, table, day), spec(table),
+                           f"{work}/raw/{table}", f"{work}/rejects/{table}")
+    return landing.load_report(files, day)
+
+
+def load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed record or file of every table that cannot load, and why."""
+    from emporium.session import new_run_dir
+    from emporium.sources import landing
+    from emporium.specs import RAW_TABLES, spec
+    files = _landed(spark, root)
+    parts = [landing.rejects(landing.files_of(files, t), spec(t)) for t in RAW_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    path = f"{new_run_dir(spark, 'rejects')}/rejects"
+    out.write.parquet(path)
+    return spark.read.parquet(path)
