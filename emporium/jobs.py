@@ -524,3 +524,16 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'rejects')}/rejects"
     out.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def run_end_to_end(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job from empty landing, raw and warehouse areas; returns the quality report."""
+    import datetime
+    from pyspark.sql import functions as F
+    from emporium.plans import end_to_end
+    from emporium.session import new_run_dir
+    from emporium.sources.tables import read_raw
+    last = read_raw(spark, root, "raw_orders").agg(F.max("_ingested_at")).first()[0]
+    run_time = last + datetime.timedelta(days=1)
+    return end_to_end.run(spark, _sources(spark, root), new_run_dir(spark, "end-to-end"),
+                          run_time)

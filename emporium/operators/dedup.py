@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Keep, for each key, the row with the greatest ``order_col``.
 
-    Rows that tie on key and ``order_col`` must be identical (the raw tables
-    promise it), so which one is kept does not matter. This is an aggregate,
+    Ties on ``order_col`` are broken by the remaining columns, so the pick is
+    deterministic even when differing rows share a time. This is an aggregate,
     not a window: each map task collapses its own copies of a key before the
     shuffle, so a key repeated in a third of all rows still ships one row per
     task instead of landing whole in one sort.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*rest), F.col(order_col)).alias("_latest")))
+    ranked = F.struct(F.col(order_col).alias("_order"), *rest)
+    picked = df.groupBy(*keys).agg(F.max(ranked).alias("_latest"))
     return picked.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in rest]) \
                  .select(*df.columns)
