@@ -205,3 +205,14 @@ def midpoint_cut(raw_orders: DataFrame):
 def up_to(raw: Mapping[str, DataFrame], cut) -> dict[str, DataFrame]:
     """Every raw table restricted to rows ingested at or before the cut."""
     return {n: df.where(F.col(INGESTED_AT) <= F.lit(cut)) for n, df in raw.items()}
+
+
+def _row_counts_sql() -> str:
+    from emporium.plans.model_sql import with_models
+    from emporium.plans.models import MODEL_NAMES
+    union = " UNION ALL ".join(f"SELECT '{n}' AS model, count(*) AS row_count FROM {n}"
+                               for n in MODEL_NAMES)
+    return with_models(union, list(MODEL_NAMES))
+
+
+FULL_BUILD_ROW_COUNTS_SQL = _row_counts_sql()
