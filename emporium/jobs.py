@@ -537,3 +537,7 @@ def run_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     run_time = last + datetime.timedelta(days=1)
     return end_to_end.run(spark, _sources(spark, root), new_run_dir(spark, "end-to-end"),
                           run_time)
+
+
+def buyer_seller_components(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.buyer_seller_components(Warehouse(spark, root))

@@ -605,3 +605,21 @@ APPROX_TOP_PRODUCTS_SQL = with_models(
     "WHERE product_id <> 'Unknown' GROUP BY 1 HAVING count(*) >= 0.005 * "
     "(SELECT count(*) FROM silver_order_items WHERE product_id <> 'Unknown')",
     ["silver_order_items"])
+
+
+def buyer_seller_components(w: Warehouse) -> DataFrame:
+    """Connected groups of shoppers ('c:' + unique id) and sellers ('s:' + seller id).
+
+    An edge links an item's seller to the shopper behind its order; items with
+    seller 'Unknown' or no resolvable shopper add none. Edges are reduced to
+    distinct pairs before the iterative labelling.
+    """
+    from emporium.operators.components import connected_components
+    orders = _shoppers(w).select("order_id", "customer_unique_id")
+    edges = (w["silver_order_items"].where(F.col("seller_id") != UNKNOWN)
+             .select("order_id", "seller_id")
+             .join(orders, "order_id", "inner")
+             .select(F.concat(F.lit("c:"), "customer_unique_id").alias("src"),
+                     F.concat(F.lit("s:"), "seller_id").alias("dst"))
+             .distinct())
+    return connected_components(edges)
