@@ -290,14 +290,24 @@ COHORT_RETENTION_SQL = with_models(
 def purchase_gaps(w: Warehouse) -> DataFrame:
     """Mean and longest gap in days between a repeat shopper's consecutive purchases.
 
-    The mean telescopes to (last - first) / (n - 1), an aggregate. The longest
-    gap needs neighbours in time order, taken with ``lag`` per shopper.
+    The mean telescopes to (last - first) / (n - 1), an aggregate. For the
+    longest gap every purchase gets its global position in (shopper, time)
+    order, and each is paired with the one just before it by an equi-join on
+    that unique position; no shopper's purchases ever need to sit in one task.
     """
+    from emporium.operators.ordering import with_positions
     seconds = F.unix_micros(F.col("order_purchase_timestamp").cast("timestamp")) / 1e6
     orders = (_shoppers(w).where(F.col("order_purchase_timestamp").isNotNull())
               .select("customer_unique_id", seconds.alias("t")))
-    prev = F.lag("t").over(Window.partitionBy("customer_unique_id").orderBy("t"))
-    gaps = orders.withColumn("gap", (F.col("t") - prev) / 86400.0)
+    placed = with_positions(orders, [F.col("customer_unique_id"), F.col("t")]) \
+        .select("customer_unique_id", "t", "_position")
+    before = placed.select(F.col("customer_unique_id").alias("prev_shopper"),
+                           F.col("t").alias("prev_t"),
+                           (F.col("_position") + 1).alias("_position"))
+    gaps = (placed.join(before, "_position", "left")
+            .withColumn("gap", F.when(
+                F.col("prev_shopper").eqNullSafe(F.col("customer_unique_id"))
+                & F.col("prev_t").isNotNull(), (F.col("t") - F.col("prev_t")) / 86400.0)))
     agg = gaps.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last"),
         F.max("gap").alias("max_gap_days"))
