@@ -253,13 +253,14 @@ def _two_waves(spark: SparkSession, root: str, refresh_affected: bool = False,
     raw = read_all_raw(spark, root)
     cut = warehouse.midpoint_cut(raw["raw_orders"])
     store = new_run_dir(spark, "warehouse")
-    warehouse.refresh(spark, warehouse.up_to(raw, cut), store, 1)
+    warehouse.refresh(spark, warehouse.up_to(raw, cut), store, 1, report=False)
     if stop_after is not None:
         try:
-            warehouse.refresh(spark, raw, store, 2, refresh_affected, stop_after=stop_after)
+            warehouse.refresh(spark, raw, store, 2, refresh_affected, stop_after=stop_after,
+                              report=False)
         except warehouse.RefreshStopped:
             pass
-    warehouse.refresh(spark, raw, store, 2, refresh_affected)
+    warehouse.refresh(spark, raw, store, 2, refresh_affected, report=False)
     return warehouse.read_model(spark, store, "fact_orders")
 
 

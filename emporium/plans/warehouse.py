@@ -151,13 +151,15 @@ def _incremental(run: _Run, model: Model, prev: DataFrame, prev_wave: int) -> Da
 
 
 def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, wave: int,
-            refresh_affected: bool = False, stop_after: int | None = None) -> DataFrame:
+            refresh_affected: bool = False, stop_after: int | None = None,
+            report: bool = True) -> DataFrame | None:
     """Refresh every model for one wave and report (model, row_count).
 
     ``raw`` maps each raw table name to its DataFrame. Waves must increase
     between runs. ``stop_after`` ends the run with ``RefreshStopped`` once that
     many models have been written (an operator's budget; rerunning the same
-    wave resumes where it stopped).
+    wave resumes where it stopped). With ``report=False`` nothing is counted
+    and None is returned.
     """
     run = _Run(spark, raw, root, wave, refresh_affected)
     written = 0
@@ -177,7 +179,7 @@ def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, wave:
         written += 1
         if stop_after is not None and written >= stop_after:
             raise RefreshStopped(f"stopped after {written} model writes in wave {wave}")
-    return row_counts(spark, root)
+    return row_counts(spark, root) if report else None
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
