@@ -3,12 +3,12 @@
 A stateful streaming aggregate keeps the newest version of every key
 (``max_by`` over the ingestion time) in Spark's checkpointed state store,
 partitioned by key across executors. In update mode each micro-batch emits
-only the keys whose newest version changed; a ``foreachBatch`` sink upserts
-them into a versioned table and, where a report follows the current rows,
-adjusts its counts by adding the new versions and retracting the replaced
-ones. A micro-batch stages its changed rows and writes version ``epoch + 1``
-of each table; a replayed epoch finds its versions already committed and
-writes nothing twice.
+only the keys whose newest version changed; a ``foreachBatch`` sink appends
+them to a change log (folded into a compacted base every few epochs) and,
+where a report follows the current rows, adjusts its counts by adding the
+new versions and retracting the replaced ones. An epoch writes version
+``epoch + 1`` of each table it touches; a replayed epoch finds its versions
+already committed and writes nothing twice.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emporium.functions.columns import clean_label, title_case, trim_spaces
+from emporium.operators.dedup import latest_per_key
 from emporium.operators.upsert import upsert
 from emporium.plans.bronze import bronze_order_items, bronze_orders
 from emporium.sources import versions
@@ -74,35 +75,59 @@ class Summary:
         return stored.select(*cols)
 
 
+def _current_as_of(spark: SparkSession, store: str, keys: list[str],
+                   wave: int) -> DataFrame | None:
+    """The newest row per key after ``wave``: compacted base plus later changes."""
+    base_v = versions.latest(store, CURRENT, at_most=wave)
+    base = versions.read_version(spark, base_v) if base_v else None
+    after = base_v.wave if base_v else 0
+    changes = [versions.read_version(spark, v) for v in versions.committed_versions(store, UPDATES)
+               if after < v.wave <= wave]
+    if not changes:
+        return base
+    log = changes[0]
+    for c in changes[1:]:
+        log = log.unionByName(c)
+    if base is None:
+        return latest_per_key(log, keys, "ingested_at")
+    return upsert(base, log, keys, latest_by="ingested_at")
+
+
 def keep_current(spark: SparkSession, typed_stream: DataFrame, keys: Sequence[str],
-                 store: str, checkpoint: str, summary: Summary | None = None) -> StreamingQuery:
-    """Start (availableNow) a query that keeps ``store`` holding the newest row per key."""
+                 store: str, checkpoint: str, summary: Summary | None = None,
+                 compact_every: int = 10) -> StreamingQuery:
+    """Start (availableNow) a query that keeps ``store`` holding the newest row per key.
+
+    Each epoch appends only its changed rows to a change log; every
+    ``compact_every`` epochs the log is folded into a new base version, so an
+    epoch's work follows the size of its changes, not of the table.
+    """
     keys = list(keys)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         wave = epoch_id + 1
-        # The changed rows feed two writes, so they are staged once as a table
-        # rather than re-running the state update for each.
+        # The changed rows feed several steps, so they are staged once as a
+        # table rather than re-running the state update for each.
         staged = versions.latest(store, UPDATES)
         if staged is None or staged.wave < wave:
-            staged = versions.write_version(batch, store, UPDATES, wave)
+            versions.write_version(batch, store, UPDATES, wave)
         updated = versions.read_version(spark, versions.latest(store, UPDATES))
-        prev_v = versions.latest(store, CURRENT, at_most=wave - 1)
-        previous = versions.read_version(spark, prev_v) if prev_v else None
-        replaced = None
-        if previous is not None:
-            replaced = previous.join(updated.select(*keys), keys, "left_semi")
         if summary is not None:
             done = versions.latest(store, SUMMARY)
             if done is None or done.wave < wave:
+                previous = _current_as_of(spark, store, keys, wave - 1)
+                replaced = None
+                if previous is not None:
+                    replaced = previous.join(updated.select(*keys), keys, "left_semi")
                 prev_s = versions.latest(store, SUMMARY, at_most=wave - 1)
                 prev_summary = versions.read_version(spark, prev_s) if prev_s else None
                 versions.write_version(summary.apply(prev_summary, updated, replaced),
                                        store, SUMMARY, wave)
-        done = versions.latest(store, CURRENT)
-        if done is None or done.wave < wave:
-            current = updated if previous is None else upsert(previous, updated, keys)
-            versions.write_version(current, store, CURRENT, wave)
+        if wave % compact_every == 0:
+            done = versions.latest(store, CURRENT)
+            if done is None or done.wave < wave:
+                versions.write_version(_current_as_of(spark, store, keys, wave), store,
+                                       CURRENT, wave)
 
     return (newest_versions(typed_stream, keys, "ingested_at")
             .writeStream.outputMode("update").foreachBatch(apply)
@@ -110,9 +135,12 @@ def keep_current(spark: SparkSession, typed_stream: DataFrame, keys: Sequence[st
             .trigger(availableNow=True).start())
 
 
-def read_current(spark: SparkSession, store: str) -> DataFrame | None:
-    v = versions.latest(store, CURRENT)
-    return versions.read_version(spark, v) if v else None
+def read_current(spark: SparkSession, store: str, keys: Sequence[str]) -> DataFrame | None:
+    """The newest row per key as of the latest committed epoch."""
+    last = versions.latest(store, UPDATES)
+    if last is None:
+        return None
+    return _current_as_of(spark, store, list(keys), last.wave)
 
 
 def read_summary(spark: SparkSession, store: str, summary: Summary) -> DataFrame | None:
