@@ -542,3 +542,17 @@ def run_end_to_end(spark: SparkSession, root: str) -> DataFrame:
 
 def buyer_seller_components(spark: SparkSession, root: str) -> DataFrame:
     return analytics.buyer_seller_components(Warehouse(spark, root))
+
+
+def landing_delay_report(spark: SparkSession, root: str) -> DataFrame:
+    """Files per table and day folder, how many appeared after that day, worst delay."""
+    from emporium.plans import ingestion
+    from emporium.sources.tables import read_parquet_table
+    return ingestion.landing_delay_report(read_parquet_table(spark, root, "landing_files"))
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes between consecutive landed versions of each order."""
+    from emporium.plans import ingestion
+    from emporium.sources.tables import read_raw
+    return ingestion.order_status_transitions(read_raw(spark, root, "raw_orders"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.specs import INGESTED_AT, RAW_TABLES, spec
@@ -98,3 +98,60 @@ LATE_CHILDREN_REPORT_SQL = (
         f"SELECT '{n}' AS table_name, CAST(c._ingested_at AS DATE) AS ingest_date, "
         f"count(*) AS late_rows FROM {n} c JOIN f ON c.order_id = f.order_id "
         f"WHERE c._ingested_at > f.first_at GROUP BY 2" for n in CHILD_TABLES))
+
+
+def landing_delay_report(files: DataFrame) -> DataFrame:
+    """Per raw table and day folder: files, files that appeared after that day, worst delay.
+
+    A file that appears after its folder's day is missed by a loader that
+    reads only the current day; this shows how many and how late.
+    """
+    from emporium.sources.landing import day_of, table_of
+    day = F.to_date(day_of(F.col("file_path")))
+    delay_hours = (F.unix_micros(F.col("landed_at").cast("timestamp"))
+                   - F.unix_micros(day.cast("timestamp"))) / 3.6e9
+    return (files.select(table_of(F.col("file_path")).alias("table_name"),
+                         day.alias("folder_date"), "landed_at", delay_hours.alias("h"))
+            .groupBy("table_name", "folder_date")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.count(F.when(F.to_date("landed_at") > F.col("folder_date"), 1))
+                 .alias("late_files"),
+                 F.max("h").alias("max_delay_hours")))
+
+
+LANDING_DELAY_REPORT_SQL = (
+    "SELECT split_part(file_path, '/', 1) AS table_name, "
+    "CAST(split_part(file_path, '/', 2) || '-' || split_part(file_path, '/', 3) || '-' || "
+    "split_part(file_path, '/', 4) AS DATE) AS folder_date, count(*) AS files, "
+    "count(*) FILTER (WHERE CAST(landed_at AS DATE) > CAST(split_part(file_path, '/', 2) || '-' "
+    "|| split_part(file_path, '/', 3) || '-' || split_part(file_path, '/', 4) AS DATE)) "
+    "AS late_files, max(epoch(landed_at) - epoch(CAST(split_part(file_path, '/', 2) || '-' || "
+    "split_part(file_path, '/', 3) || '-' || split_part(file_path, '/', 4) AS TIMESTAMP))) "
+    "/ 3600.0 AS max_delay_hours FROM landing_files GROUP BY 1, 2")
+
+
+def order_status_transitions(raw_orders: DataFrame) -> DataFrame:
+    """How often an order's status changed from one landed version to the next.
+
+    Exact copies collapse first (one row per order, ingestion time and status),
+    so the window over an order's history sorts its distinct versions only.
+    Statuses are compared as landed text; unchanged re-landings do not count.
+    """
+    versions = (raw_orders.groupBy("order_id", INGESTED_AT)
+                .agg(F.max("order_status").alias("order_status")))
+    history = Window.partitionBy("order_id").orderBy(INGESTED_AT)
+    moves = versions.select(F.lag("order_status").over(history).alias("from_status"),
+                            F.col("order_status").alias("to_status"),
+                            F.lag(INGESTED_AT).over(history).alias("prev_at"))
+    return (moves.where(F.col("prev_at").isNotNull()
+                        & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+            .groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("orders")))
+
+
+ORDER_STATUS_TRANSITIONS_SQL = (
+    "WITH v AS (SELECT order_id, _ingested_at, max(order_status) AS s FROM raw_orders "
+    "GROUP BY 1, 2), m AS (SELECT lag(s) OVER (PARTITION BY order_id ORDER BY _ingested_at) "
+    "AS from_status, s AS to_status, lag(_ingested_at) OVER (PARTITION BY order_id "
+    "ORDER BY _ingested_at) AS prev_at FROM v) SELECT from_status, to_status, count(*) AS "
+    "orders FROM m WHERE prev_at IS NOT NULL AND from_status IS DISTINCT FROM to_status "
+    "GROUP BY 1, 2")

@@ -11,6 +11,8 @@ CASES = [
     ("ingestion_volume_daily", ingestion.INGESTION_VOLUME_DAILY_SQL),
     ("repeated_keys_report", ingestion.REPEATED_KEYS_REPORT_SQL),
     ("late_children_report", ingestion.LATE_CHILDREN_REPORT_SQL),
+    ("landing_delay_report", ingestion.LANDING_DELAY_REPORT_SQL),
+    ("order_status_transitions", ingestion.ORDER_STATUS_TRANSITIONS_SQL),
 ]
 
 
