@@ -218,3 +218,37 @@ def _row_counts_sql() -> str:
 
 
 FULL_BUILD_ROW_COUNTS_SQL = _row_counts_sql()
+
+
+def _first_build_sql(name: str, cut: str) -> str:
+    """A model's SQL over raw rows ingested at or before the cut (a SQL expression)."""
+    import re
+
+    from emporium.plans.model_sql import model_query
+    sql = model_query(name)
+    for table in RAW_TABLES:
+        sql = re.sub(rf"\bFROM {table}\b",
+                     f"FROM (SELECT * FROM {table} WHERE _ingested_at <= {cut}) AS {table}",
+                     sql)
+    return sql
+
+
+MIDPOINT_CUT_SQL = ("(SELECT min(_ingested_at) + (max(_ingested_at) - min(_ingested_at)) / 2 "
+                    "FROM raw_orders)")
+
+
+def _incremental_facts_sql() -> str:
+    from emporium.plans.model_sql import model_query
+    first = _first_build_sql("fact_orders", MIDPOINT_CUT_SQL)
+    return (f"WITH first AS ({first}), full_fact AS ({model_query('fact_orders')}), "
+            f"orders AS ({model_query('silver_orders')}), "
+            "fresh AS (SELECT o.order_id FROM orders o "
+            "WHERE o.ingested_at > (SELECT max(ingested_at) FROM first)) "
+            "SELECT * FROM full_fact WHERE order_id IN (SELECT order_id FROM fresh) "
+            "UNION ALL SELECT * FROM first WHERE order_id NOT IN (SELECT order_id FROM fresh)")
+
+
+# fact_orders after a first build up to the midpoint cut and one incremental wave:
+# orders newer than the first build's mark get their full-build row, the rest keep
+# their first-build row.
+INCREMENTAL_FACT_ORDERS_SQL = _incremental_facts_sql()

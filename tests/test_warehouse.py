@@ -91,3 +91,10 @@ def test_refresh_affected_equals_full_build(spark, raw, cut, full):
     warehouse.refresh(spark, raw, store, 2, refresh_affected=True)
     for name in ("fact_orders", "fact_order_items", "silver_products", "dim_products"):
         assert _same(warehouse.read_model(spark, store, name), full[name]), name
+
+
+def test_incremental_job_matches_reference_sql(spark, sf001, duck):
+    from emporium import jobs
+    from compare import assert_same_rows
+    assert_same_rows(jobs.refresh_warehouse_incremental(spark, sf001), duck,
+                     warehouse.INCREMENTAL_FACT_ORDERS_SQL)
