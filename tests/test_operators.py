@@ -119,3 +119,22 @@ def test_next_page(spark):
     mark = Mark(s.name, "column", s.cursor, 3, None, 1, T0)
     got = [tuple(r) for r in next_page(df, s, mark, size=5).collect()]
     assert got == [(1, "4"), (2, "5"), (3, "6"), (4, "7"), (5, "8")]
+
+
+def test_unknown_strategy_fails_the_run(spark):
+    from dataclasses import replace
+
+    import pytest
+
+    from emporium.sources.extract import after_mark
+    s = replace(spec("raw_orders"), strategy="timestamp")
+    with pytest.raises(ValueError):
+        after_mark(s, None)
+
+
+def test_unknown_table_is_an_error():
+    import pytest
+
+    from emporium.specs import spec as lookup
+    with pytest.raises(ValueError):
+        lookup("raw_refunds")
