@@ -505,10 +505,11 @@ def load_all_tables_report(spark: SparkSession, root: str, day: str | None = Non
     from emporium.specs import RAW_TABLES, spec
     files = _landed(spark, root)
     day = day or busiest_day(files) or "1970-01-01"
+    from emporium.operators.concurrent import run_all
     work = new_run_dir(spark, "load-day")
-    for table in RAW_TABLES:
-        landing.load_files(landing.files_of(files, table, day), spec(table),
-                           f"{work}/raw/{table}", f"{work}/rejects/{table}")
+    run_all([lambda t=t: landing.load_files(landing.files_of(files, t, day), spec(t),
+                                            f"{work}/raw/{t}", f"{work}/rejects/{t}")
+             for t in RAW_TABLES])
     return landing.load_report(files, day)
 
 

@@ -21,6 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.operators.concurrent import run_all
 from emporium.operators.upsert import high_water_mark, newer_than, upsert
 from emporium.plans import gold
 from emporium.plans.models import BY_NAME, MODELS, Model
@@ -156,39 +157,62 @@ def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, wave:
     """Refresh every model for one wave and report (model, row_count).
 
     ``raw`` maps each raw table name to its DataFrame. Waves must increase
-    between runs. ``stop_after`` ends the run with ``RefreshStopped`` once that
+    between runs. Models of one dependency level are written concurrently.
+    ``stop_after`` ends the run with ``RefreshStopped`` once that
     many models have been written (an operator's budget; rerunning the same
     wave resumes where it stopped). With ``report=False`` nothing is counted
     and None is returned.
     """
     run = _Run(spark, raw, root, wave, refresh_affected)
-    written = 0
-    for model in MODELS:
+
+    def refresh_one(model: Model) -> bool:
         done = versions.latest(root, model.name)
         if done is not None and done.wave >= wave:
             if done.wave > wave:
                 raise ValueError(f"{model.name} already has wave {done.wave} > {wave}")
-            continue
+            return False
         if done is None:
             out = model.build(*[run.current(i) for i in model.inputs])
         else:
             out = _incremental(run, model, versions.read_version(spark, done), done.wave)
         if out is None:
-            continue
+            return False
         versions.write_version(out, root, model.name, wave)
-        written += 1
-        if stop_after is not None and written >= stop_after:
-            raise RefreshStopped(f"stopped after {written} model writes in wave {wave}")
+        return True
+
+    if stop_after is not None:
+        # A budgeted run writes one model at a time so it stops at a clean point.
+        written = 0
+        for model in MODELS:
+            written += refresh_one(model)
+            if written >= stop_after:
+                raise RefreshStopped(f"stopped after {written} model writes in wave {wave}")
+    else:
+        for level in levels():
+            run_all([lambda m=m: refresh_one(m) for m in level])
     return row_counts(spark, root) if report else None
 
 
+def levels() -> list[list[Model]]:
+    """Models grouped so that each group reads only raw tables or earlier groups."""
+    placed: dict[str, int] = {}
+    for m in MODELS:
+        placed[m.name] = 1 + max((placed.get(i, -1) for i in m.inputs), default=-1)
+    out: list[list[Model]] = [[] for _ in range(max(placed.values()) + 1)]
+    for m in MODELS:
+        out[placed[m.name]].append(m)
+    return out
+
+
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """(model, row_count) of the latest version of every model."""
-    rows = []
-    for model in MODELS:
+    def count(model: Model) -> int:
         v = versions.latest(root, model.name)
-        rows.append((model.name, versions.read_version(spark, v).count() if v else 0))
-    return spark.createDataFrame(rows, "model string, row_count bigint")
+        return versions.read_version(spark, v).count() if v else 0
+
+    counts = run_all([lambda m=m: count(m) for m in MODELS])
+    return spark.createDataFrame([(m.name, n) for m, n in zip(MODELS, counts)],
+                                 "model string, row_count bigint")
 
 
 def read_model(spark: SparkSession, root: str, name: str) -> DataFrame:
