@@ -45,3 +45,17 @@ def test_extract_run_numbers_and_marks(spark, sf001):
         assert marks[table].batch_number == numbers[-1]
     manifest = run.manifest.agg(F.sum("records")).first()[0]
     assert manifest == run.extracted.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extract_run_matches_reference_sql(spark, data_root, folder):
+    import os
+
+    from conftest import duck_for
+    from emporium.sources import extract_run
+    root = os.path.join(data_root, folder)
+    con = duck_for(root)
+    run = jobs._extract_run(spark, root)
+    assert_same_rows(run.extracted, con, extract_run.EXTRACT_ALL_TABLES_SQL)
+    assert_same_rows(run.manifest, con, extract_run.LAND_BATCHES_SQL)
+    assert_same_rows(run.state, con, extract_run.ADVANCE_MARKS_SQL)
