@@ -464,11 +464,13 @@ def busiest_day(files: DataFrame, table: str | None = None) -> str | None:
 def read_landing_files(spark: SparkSession, root: str,
                        table: str = "raw_order_payments") -> DataFrame:
     """Every record of one table's complete landed arrays, all columns as text."""
+    from pyspark.sql import functions as F
     from emporium.sources import landing
     from emporium.specs import spec
     s = spec(table)
     records = landing.read_records(landing.files_of(_landed(spark, root), table), s)
-    return records.select(*s.raw_columns, "file_path")
+    objects = records.where(F.ltrim("raw_text").startswith("{"))
+    return objects.select(*s.raw_columns, "file_path")
 
 
 def _load(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
