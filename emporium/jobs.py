@@ -7,10 +7,21 @@ marketplace report over full builds. Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emporium.plans import analytics
+from emporium.operators.concurrent import run_all
+from emporium.operators.upsert import upsert
+from emporium.plans import analytics, bronze, end_to_end, ingestion, quality, warehouse
 from emporium.plans.catalog import Warehouse
+from emporium.session import new_run_dir
+from emporium.sources import extract as extraction
+from emporium.sources import landing
+from emporium.sources.extract_run import extract_all
+from emporium.sources.tables import read_all_raw, read_parquet_table, read_raw
+from emporium.specs import INGESTED_AT, RAW_TABLES, SPECS, spec
 
 
 def bronze_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -202,36 +213,27 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    from emporium.plans.quality import SILVER_INPUTS
     w = Warehouse(spark, root)
-    return {name: w[name] for name in SILVER_INPUTS}
+    return {name: w[name] for name in quality.SILVER_INPUTS}
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    from emporium.plans import quality
     return quality.quality_report(_silver(spark, root))
 
 
 def quality_failures(spark: SparkSession, root: str) -> DataFrame:
-    from emporium.plans import quality
     return quality.quality_failures(_silver(spark, root))
 
 
 def ingestion_volume_daily(spark: SparkSession, root: str) -> DataFrame:
-    from emporium.plans import ingestion
-    from emporium.sources.tables import read_all_raw
     return ingestion.ingestion_volume_daily(read_all_raw(spark, root))
 
 
 def repeated_keys_report(spark: SparkSession, root: str) -> DataFrame:
-    from emporium.plans import ingestion
-    from emporium.sources.tables import read_all_raw
     return ingestion.repeated_keys_report(read_all_raw(spark, root))
 
 
 def late_children_report(spark: SparkSession, root: str) -> DataFrame:
-    from emporium.plans import ingestion
-    from emporium.sources.tables import read_all_raw
     return ingestion.late_children_report(read_all_raw(spark, root))
 
 
@@ -239,17 +241,11 @@ def late_children_report(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
     """Build all 25 models as stored tables under a fresh folder; report row counts."""
-    from emporium.plans import warehouse
-    from emporium.session import new_run_dir
-    from emporium.sources.tables import read_all_raw
     return warehouse.refresh(spark, read_all_raw(spark, root), new_run_dir(spark, "warehouse"), 1)
 
 
 def _two_waves(spark: SparkSession, root: str, refresh_affected: bool = False,
                stop_after: int | None = None) -> DataFrame:
-    from emporium.plans import warehouse
-    from emporium.session import new_run_dir
-    from emporium.sources.tables import read_all_raw
     raw = read_all_raw(spark, root)
     cut = warehouse.midpoint_cut(raw["raw_orders"])
     store = new_run_dir(spark, "warehouse")
@@ -281,12 +277,6 @@ def fact_orders_refresh_affected(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Merge typed order items landed after a cut into bronze items built before it."""
-    from emporium.operators.upsert import upsert
-    from emporium.plans import bronze, warehouse
-    from emporium.session import new_run_dir
-    from emporium.sources.tables import read_raw
-    from emporium.specs import INGESTED_AT
-    from pyspark.sql import functions as F
     raw = read_raw(spark, root, "raw_order_items")
     cut = warehouse.midpoint_cut(raw)
     store = new_run_dir(spark, "upsert")
@@ -304,37 +294,24 @@ def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The raw tables seen as relational sources (without ``_ingested_at``)."""
-    from emporium.sources.extract import source_of
-    from emporium.sources.tables import read_raw
-    from emporium.specs import SPECS
-    return {n: source_of(read_raw(spark, root, n), s) for n, s in SPECS.items()}
+    return {n: extraction.source_of(read_raw(spark, root, n), s) for n, s in SPECS.items()}
 
 
 def _stored_marks(spark: SparkSession, root: str) -> DataFrame:
-    from emporium.sources.tables import read_parquet_table
     return read_parquet_table(spark, root, "extract_marks")
 
 
 def run_time_after_marks(marks: DataFrame, days: int = 1):
     """A run time one day after the last saved mark."""
-    import datetime
-    last = marks.agg(F_max("updated_at")).first()[0]
+    last = marks.agg(F.max("updated_at")).first()[0]
     return last + datetime.timedelta(days=days)
 
 
-def F_max(col: str):
-    from pyspark.sql import functions as F
-    return F.max(col)
-
-
 def extract_by_column(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the integer-cursor tables strictly above their stored marks."""
-    from pyspark.sql import functions as F
-    from emporium.sources.extract import extract, read_marks
-    from emporium.specs import SPECS
-    marks = read_marks(_stored_marks(spark, root))
+    marks = extraction.read_marks(_stored_marks(spark, root))
     sources = _sources(spark, root)
-    parts = [extract(sources[n], s, marks.get(n)).select(
+    parts = [extraction.extract(sources[n], s, marks.get(n)).select(
         F.lit(n).alias("table_name"), F.col(s.cursor[0]).cast("bigint").alias("cursor"))
         for n, s in SPECS.items() if s.strategy == "column"]
     out = parts[0]
@@ -345,13 +322,10 @@ def extract_by_column(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_by_keyset(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the text-cursor tables whose key tuple lies after their keyset marks."""
-    from pyspark.sql import functions as F
-    from emporium.sources.extract import extract, read_marks, row_key
-    from emporium.specs import SPECS
-    marks = read_marks(_stored_marks(spark, root))
+    marks = extraction.read_marks(_stored_marks(spark, root))
     sources = _sources(spark, root)
-    parts = [extract(sources[n], s, marks.get(n)).select(
-        F.lit(n).alias("table_name"), row_key(s).alias("row_key"))
+    parts = [extraction.extract(sources[n], s, marks.get(n)).select(
+        F.lit(n).alias("table_name"), extraction.row_key(s).alias("row_key"))
         for n, s in SPECS.items() if s.strategy == "keyset"]
     out = parts[0]
     for p in parts[1:]:
@@ -361,26 +335,20 @@ def extract_by_keyset(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, root: str) -> DataFrame:
     """All order items numbered into 5,000-row batches after the stored batch count."""
-    from emporium.sources.extract import assign_batches as number, read_marks, row_key
-    from emporium.specs import spec
     s = spec("raw_order_items")
-    mark = read_marks(_stored_marks(spark, root)).get(s.name)
-    numbered = number(_sources(spark, root)[s.name], s, mark.batch_number if mark else 0)
-    return numbered.select(row_key(s).alias("row_key"), "batch_number")
+    mark = extraction.read_marks(_stored_marks(spark, root)).get(s.name)
+    numbered = extraction.assign_batches(_sources(spark, root)[s.name], s, mark.batch_number if mark else 0)
+    return numbered.select(extraction.row_key(s).alias("row_key"), "batch_number")
 
 
 def next_page(spark: SparkSession, root: str) -> DataFrame:
     """The next 5,000 order items after the stored keyset mark, ranked by cursor."""
-    from emporium.sources.extract import next_page as page, read_marks
-    from emporium.specs import spec
     s = spec("raw_order_items")
-    mark = read_marks(_stored_marks(spark, root)).get(s.name)
-    return page(_sources(spark, root)[s.name], s, mark)
+    mark = extraction.read_marks(_stored_marks(spark, root)).get(s.name)
+    return extraction.next_page(_sources(spark, root)[s.name], s, mark)
 
 
 def _extract_run(spark: SparkSession, root: str):
-    from emporium.session import new_run_dir
-    from emporium.sources.extract_run import extract_all
     work = new_run_dir(spark, "extract")
     marks = _stored_marks(spark, root)
     return extract_all(spark, _sources(spark, root), f"{work}/landing", f"{work}/state",
@@ -405,23 +373,15 @@ def advance_marks(spark: SparkSession, root: str) -> DataFrame:
 def extract_resume_after_stop(spark: SparkSession, root: str,
                               table: str = "raw_order_items", stop_batch: int = 2) -> DataFrame:
     """Stop a run after landing batch k of a table, resume later; count landings per row."""
-    import datetime
-    from pyspark.sql import functions as F
-    from emporium.session import new_run_dir
-    from emporium.sources import landing
-    from emporium.sources.extract import (
-        assign_batches as number, extract, read_marks, row_key)
-    from emporium.sources.extract_run import extract_all
-    from emporium.specs import spec
     s = spec(table)
     work = new_run_dir(spark, "extract-resume")
     land_root, state_root = f"{work}/landing", f"{work}/state"
     marks_df = _stored_marks(spark, root)
     sources = _sources(spark, root)
-    mark = read_marks(marks_df).get(table)
+    mark = extraction.read_marks(marks_df).get(table)
     t1 = run_time_after_marks(marks_df)
     t2 = t1 + datetime.timedelta(hours=1)
-    batches = number(extract(sources[table], s, mark), s, mark.batch_number if mark else 0) \
+    batches = extraction.assign_batches(extraction.extract(sources[table], s, mark), s, mark.batch_number if mark else 0) \
         .select("batch_number").distinct().count()
     k = max(1, min(stop_batch, batches))
     if k > 1:
@@ -439,24 +399,21 @@ def extract_resume_after_stop(spark: SparkSession, root: str,
     extract_all(spark, sources, land_root, state_root, t2, (table,), marks_df)
     files = landing.read_landed_files(spark, land_root, table)
     records = landing.read_records(files, s)
-    return records.groupBy(row_key(s).alias("row_key")).agg(F.count(F.lit(1)).alias("landings"))
+    return records.groupBy(extraction.row_key(s).alias("row_key")).agg(F.count(F.lit(1)).alias("landings"))
 
 
 # ---------------------------------------------------------------- loading
 
 def _landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed files (file_path relative to the landing root, body)."""
-    from emporium.sources.tables import read_parquet_table
     return read_parquet_table(spark, root, "landing_files").select("file_path", "body")
 
 
 def busiest_day(files: DataFrame, table: str | None = None) -> str | None:
     """The day folder holding the most files (earliest on ties), as 'YYYY-MM-DD'."""
-    from pyspark.sql import functions as F
-    from emporium.sources.landing import day_of, table_of
     if table is not None:
-        files = files.where(table_of(F.col("file_path")) == table)
-    top = (files.groupBy(day_of(F.col("file_path")).alias("day")).count()
+        files = files.where(landing.table_of(F.col("file_path")) == table)
+    top = (files.groupBy(landing.day_of(F.col("file_path")).alias("day")).count()
            .orderBy(F.desc("count"), "day").first())
     return top.day if top else None
 
@@ -464,9 +421,6 @@ def busiest_day(files: DataFrame, table: str | None = None) -> str | None:
 def read_landing_files(spark: SparkSession, root: str,
                        table: str = "raw_order_payments") -> DataFrame:
     """Every record of one table's complete landed arrays, all columns as text."""
-    from pyspark.sql import functions as F
-    from emporium.sources import landing
-    from emporium.specs import spec
     s = spec(table)
     records = landing.read_records(landing.files_of(_landed(spark, root), table), s)
     objects = records.where(F.ltrim("raw_text").startswith("{"))
@@ -474,9 +428,6 @@ def read_landing_files(spark: SparkSession, root: str,
 
 
 def _load(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
-    from emporium.session import new_run_dir
-    from emporium.sources import landing
-    from emporium.specs import spec
     s = spec(table)
     work = new_run_dir(spark, "load")
     raw_path, rejects_path = f"{work}/raw/{table}", f"{work}/rejects/{table}"
@@ -487,14 +438,12 @@ def _load(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:
 def load_landing_backfill(spark: SparkSession, root: str,
                           table: str = "raw_order_payments") -> DataFrame:
     """Load every landed file of one table, whatever its date, setting rejects aside."""
-    from emporium.sources import landing
     return _load(spark, landing.files_of(_landed(spark, root), table), table)
 
 
 def load_landing_day(spark: SparkSession, root: str, table: str = "raw_order_payments",
                      day: str | None = None) -> DataFrame:
     """Load one day folder of one table (the busiest one unless given)."""
-    from emporium.sources import landing
     files = _landed(spark, root)
     day = day or busiest_day(files, table) or "1970-01-01"
     return _load(spark, landing.files_of(files, table, day), table)
@@ -502,12 +451,8 @@ def load_landing_day(spark: SparkSession, root: str, table: str = "raw_order_pay
 
 def load_all_tables_report(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Load one day's files of all nine tables and report what loaded and was rejected."""
-    from emporium.session import new_run_dir
-    from emporium.sources import landing
-    from emporium.specs import RAW_TABLES, spec
     files = _landed(spark, root)
     day = day or busiest_day(files) or "1970-01-01"
-    from emporium.operators.concurrent import run_all
     work = new_run_dir(spark, "load-day")
     run_all([lambda t=t: landing.load_files(landing.files_of(files, t, day), spec(t),
                                             f"{work}/raw/{t}", f"{work}/rejects/{t}")
@@ -517,9 +462,6 @@ def load_all_tables_report(spark: SparkSession, root: str, day: str | None = Non
 
 def load_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every landed record or file of every table that cannot load, and why."""
-    from emporium.session import new_run_dir
-    from emporium.sources import landing
-    from emporium.specs import RAW_TABLES, spec
     files = _landed(spark, root)
     parts = [landing.rejects(landing.files_of(files, t), spec(t)) for t in RAW_TABLES]
     out = parts[0]
@@ -532,11 +474,6 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def run_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     """The whole job from empty landing, raw and warehouse areas; returns the quality report."""
-    import datetime
-    from pyspark.sql import functions as F
-    from emporium.plans import end_to_end
-    from emporium.session import new_run_dir
-    from emporium.sources.tables import read_raw
     last = read_raw(spark, root, "raw_orders").agg(F.max("_ingested_at")).first()[0]
     run_time = last + datetime.timedelta(days=1)
     return end_to_end.run(spark, _sources(spark, root), new_run_dir(spark, "end-to-end"),
@@ -549,13 +486,9 @@ def buyer_seller_components(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_delay_report(spark: SparkSession, root: str) -> DataFrame:
     """Files per table and day folder, how many appeared after that day, worst delay."""
-    from emporium.plans import ingestion
-    from emporium.sources.tables import read_parquet_table
     return ingestion.landing_delay_report(read_parquet_table(spark, root, "landing_files"))
 
 
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Status changes between consecutive landed versions of each order."""
-    from emporium.plans import ingestion
-    from emporium.sources.tables import read_raw
     return ingestion.order_status_transitions(read_raw(spark, root, "raw_orders"))
