@@ -21,7 +21,7 @@ from emporium.sources import extract as extraction
 from emporium.sources import landing
 from emporium.sources.extract_run import extract_all
 from emporium.sources.tables import read_all_raw, read_parquet_table, read_raw
-from emporium.specs import INGESTED_AT, RAW_TABLES, SPECS, spec
+from emporium.specs import BATCH_SIZE, INGESTED_AT, RAW_TABLES, SPECS, spec
 
 
 def bronze_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -337,7 +337,8 @@ def assign_batches(spark: SparkSession, root: str) -> DataFrame:
     """All order items numbered into 5,000-row batches after the stored batch count."""
     s = spec("raw_order_items")
     mark = extraction.read_marks(_stored_marks(spark, root)).get(s.name)
-    numbered = extraction.assign_batches(_sources(spark, root)[s.name], s, mark.batch_number if mark else 0)
+    last = mark.batch_number if mark else 0
+    numbered = extraction.assign_batches(_sources(spark, root)[s.name], s, last)
     return numbered.select(extraction.row_key(s).alias("row_key"), "batch_number")
 
 
@@ -381,8 +382,8 @@ def extract_resume_after_stop(spark: SparkSession, root: str,
     mark = extraction.read_marks(marks_df).get(table)
     t1 = run_time_after_marks(marks_df)
     t2 = t1 + datetime.timedelta(hours=1)
-    batches = extraction.assign_batches(extraction.extract(sources[table], s, mark), s, mark.batch_number if mark else 0) \
-        .select("batch_number").distinct().count()
+    rows = extraction.extract(sources[table], s, mark).count()
+    batches = -(-rows // BATCH_SIZE)
     k = max(1, min(stop_batch, batches))
     if k > 1:
         extract_all(spark, sources, land_root, state_root, t1, (table,), marks_df,
@@ -399,7 +400,8 @@ def extract_resume_after_stop(spark: SparkSession, root: str,
     extract_all(spark, sources, land_root, state_root, t2, (table,), marks_df)
     files = landing.read_landed_files(spark, land_root, table)
     records = landing.read_records(files, s)
-    return records.groupBy(extraction.row_key(s).alias("row_key")).agg(F.count(F.lit(1)).alias("landings"))
+    return records.groupBy(extraction.row_key(s).alias("row_key")) \
+        .agg(F.count(F.lit(1)).alias("landings"))
 
 
 # ---------------------------------------------------------------- loading

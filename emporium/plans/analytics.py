@@ -4,7 +4,7 @@ Each report takes a ``Warehouse`` (lazy models over one folder of raw tables)
 and returns a DataFrame. Joins and aggregates are declared plainly so that
 Catalyst prunes columns down to the Parquet scans, aggregates partially before
 every shuffle, and adaptive execution picks broadcast or shuffle joins from
-the sizes it measures at run time. Each report's reference SQL (DuckDB) sits
+the sizes it measures at run time. Each report's cross-check SQL (DuckDB) sits
 next to it.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the 25 models, written independently in DuckDB's dialect.
+"""Cross-check SQL for the 25 models, written independently in DuckDB's dialect.
 
 Tests run these over the same raw tables (registered as views under their
 names) and compare with the Spark models. Each constant is one model's SELECT
@@ -63,6 +63,8 @@ MEASURE_NAMES = ", ".join(d for _, d in MEASURES)
 TIMES = ["order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
          "order_delivered_customer_date", "order_estimated_delivery_date"]
 
+ENGLISH = "t.product_category_name_english"
+
 MODEL_SQL: dict[str, str] = {
     "bronze_customers": _newest(
         "raw_customers", "customer_id",
@@ -106,7 +108,8 @@ MODEL_SQL: dict[str, str] = {
         "raw_order_reviews", "review_pk_id",
         f"{strict_int_sql('review_pk_id')} AS review_pk_id, review_id, order_id, "
         f"{strict_int_sql('review_score')} AS review_score, review_comment_title, "
-        f"review_comment_message, {lenient_ts_sql('review_creation_date')} AS review_creation_date, "
+        "review_comment_message, "
+        f"{lenient_ts_sql('review_creation_date')} AS review_creation_date, "
         f"{lenient_ts_sql('review_answer_timestamp')} AS review_answer_timestamp"),
     "silver_customers": (
         "SELECT customer_id, customer_unique_id, "
@@ -127,7 +130,7 @@ MODEL_SQL: dict[str, str] = {
         "SELECT p.product_id, "
         f"{label_sql('p.product_category_name', title_case_sql('p.product_category_name'))} "
         "AS product_category_name, "
-        f"{label_sql('t.product_category_name_english', title_case_sql('t.product_category_name_english'))} "
+        f"{label_sql(ENGLISH, title_case_sql(ENGLISH))} "
         f"AS product_category_name_english, {', '.join('p.' + d for _, d in MEASURES)}, "
         "p.ingested_at FROM bronze_products p LEFT JOIN bronze_category_translation t "
         "ON p.product_category_name = t.product_category_name"),
@@ -136,7 +139,8 @@ MODEL_SQL: dict[str, str] = {
         f"{label_sql('order_status', title_case_sql("trim(order_status, ' ')"))} "
         f"AS order_status, {', '.join(TIMES)}, "
         "order_delivered_customer_date IS NOT NULL AS is_delivered, "
-        "coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS is_late, "
+        "coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) "
+        "AS is_late, "
         "CAST(date_diff('day', CAST(order_purchase_timestamp AS DATE), "
         "CAST(order_delivered_customer_date AS DATE)) AS INTEGER) AS delivery_days, "
         "ingested_at FROM bronze_orders"),

@@ -24,7 +24,7 @@ class Model:
     build: Callable[..., DataFrame]
 
     @property
-    def driver(self) -> str:
+    def driving_input(self) -> str:
         """The input whose rows newer than this model's mark drive a refresh."""
         return self.inputs[0]
 

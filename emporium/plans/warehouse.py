@@ -141,10 +141,11 @@ def _incremental(run: _Run, model: Model, prev: DataFrame, prev_wave: int) -> Da
                       model.key)
     if name in ("silver_products", "dim_products") and run.refresh_affected:
         ids = _changed_product_ids(run, prev_wave)
-        source = run.current(model.driver)
+        source = run.current(model.driving_input)
         delta = _semi(source, ids, ["product_id"])
     else:
-        delta = newer_than(run.current(model.driver), _ingest_col(model.driver), mark)
+        source = model.driving_input
+        delta = newer_than(run.current(source), _ingest_col(source), mark)
     if delta.isEmpty():
         return None
     others = [run.current(i) for i in model.inputs[1:]]

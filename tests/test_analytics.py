@@ -14,13 +14,13 @@ EXACT = ["monthly_revenue", "category_revenue", "seller_scorecard", "late_rate_b
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_report_matches_reference_sql(spark, sf001, duck, name):
+def test_report_matches_cross_check_sql(spark, sf001, duck, name):
     df = getattr(analytics, name)(Warehouse(spark, sf001))
     assert_same_rows(df, duck, getattr(analytics, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_report_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
+def test_report_matches_cross_check_sql_on_odd_rows(spark, odd, duck_odd, name):
     df = getattr(analytics, name)(Warehouse(spark, odd))
     assert_same_rows(df, duck_odd, getattr(analytics, name.upper() + "_SQL"))
 

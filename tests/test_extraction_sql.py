@@ -15,12 +15,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck, name, sql):
+def test_matches_cross_check_sql(spark, sf001, duck, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), duck, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name, sql):
+def test_matches_cross_check_sql_on_odd_rows(spark, odd, duck_odd, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd), duck_odd, sql)
 
 
@@ -48,7 +48,7 @@ def test_extract_run_numbers_and_marks(spark, sf001):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_extract_run_matches_reference_sql(spark, data_root, folder):
+def test_extract_run_matches_cross_check_sql(spark, data_root, folder):
     import os
 
     from conftest import duck_for

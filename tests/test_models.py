@@ -8,12 +8,12 @@ from compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", MODEL_NAMES)
-def test_model_matches_reference_sql(spark, sf001, duck, name):
+def test_model_matches_cross_check_sql(spark, sf001, duck, name):
     df = Warehouse(spark, sf001).model(name)
     assert_same_rows(df, duck, model_query(name))
 
 
 @pytest.mark.parametrize("name", MODEL_NAMES)
-def test_model_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
+def test_model_matches_cross_check_sql_on_odd_rows(spark, odd, duck_odd, name):
     df = Warehouse(spark, odd).model(name)
     assert_same_rows(df, duck_odd, model_query(name))

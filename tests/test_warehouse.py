@@ -74,7 +74,7 @@ def test_rerun_with_no_new_rows_changes_nothing(spark, raw, incremental):
 
 
 def test_stopped_wave_resumes_to_the_uninterrupted_result(spark, raw, cut, incremental):
-    reference = incremental[0]
+    uninterrupted = incremental[0]
     store = new_run_dir(spark, "test-stop")
     warehouse.refresh(spark, warehouse.up_to(raw, cut), store, 1)
     with pytest.raises(warehouse.RefreshStopped):
@@ -82,7 +82,7 @@ def test_stopped_wave_resumes_to_the_uninterrupted_result(spark, raw, cut, incre
     warehouse.refresh(spark, raw, store, 2)
     for name in MODEL_NAMES:
         assert _same(warehouse.read_model(spark, store, name),
-                     warehouse.read_model(spark, reference, name)), name
+                     warehouse.read_model(spark, uninterrupted, name)), name
 
 
 def test_refresh_affected_equals_full_build(spark, raw, cut, full):
@@ -93,7 +93,7 @@ def test_refresh_affected_equals_full_build(spark, raw, cut, full):
         assert _same(warehouse.read_model(spark, store, name), full[name]), name
 
 
-def test_incremental_job_matches_reference_sql(spark, sf001, duck):
+def test_incremental_job_matches_cross_check_sql(spark, sf001, duck):
     from emporium import jobs
     from compare import assert_same_rows
     assert_same_rows(jobs.refresh_warehouse_incremental(spark, sf001), duck,
