@@ -94,22 +94,33 @@ def lenient_integer(col: Column | str) -> Column:
     return _c(col).try_cast("decimal(38,0)").try_cast("bigint")
 
 
+def _strict(col: Column | str, parsed: Column, type_name: str) -> Column:
+    """``parsed``, but a non-NULL value it cannot read fails the job.
+
+    The failure is explicit, so it holds whether or not the session runs
+    ANSI casts.
+    """
+    c = _c(col)
+    failure = F.raise_error(F.concat(F.lit(f"cannot read as {type_name}: '"), c, F.lit("'")))
+    return F.when(c.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
+
+
 def strict_integer(col: Column | str) -> Column:
-    """Integer through decimal(38,0): bad text fails the job (ANSI cast)."""
-    return _c(col).cast("decimal(38,0)").cast("bigint")
+    """Integer through decimal(38,0) (half away from zero); bad text fails the job."""
+    return _strict(col, _c(col).try_cast("decimal(38,0)").try_cast("bigint"), "bigint")
 
 
 def strict_money(col: Column | str) -> Column:
     """decimal(10,2), rounding half away from zero; bad text or overflow fails."""
-    return _c(col).cast("decimal(10,2)")
+    return _strict(col, _c(col).try_cast("decimal(10,2)"), "decimal(10,2)")
 
 
 def strict_double(col: Column | str) -> Column:
-    return _c(col).cast("double")
+    return _strict(col, _c(col).try_cast("double"), "double")
 
 
 def strict_timestamp(col: Column | str) -> Column:
-    return _c(col).cast("timestamp_ntz")
+    return _strict(col, _c(col).try_cast("timestamp_ntz"), "timestamp_ntz")
 
 
 def is_delivered(delivered: Column | str) -> Column:
@@ -140,3 +151,29 @@ def integer_text_or_null(col: Column | str) -> Column:
     """A bigint from integer text, NULL for anything else (including overflow)."""
     c = _c(col)
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock time as a ``timestamp_ntz`` literal, whatever the session time zone.
+
+    A Python datetime literal is read in the session's zone; ISO text cast to
+    ``timestamp_ntz`` is not.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def literal_like(value) -> Column:
+    """A literal for comparing with a column of the value's own kind."""
+    import datetime
+    if isinstance(value, datetime.datetime):
+        return ntz_literal(value)
+    return F.lit(value)
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_seconds(col: Column | str) -> Column:
+    """Seconds since 1970 of a ``timestamp_ntz``, with no time zone involved."""
+    start = F.lit(EPOCH).cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", start, _c(col)) / 1e6

@@ -12,6 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.functions.columns import ntz_literal
 from emporium.operators.concurrent import run_all
 from emporium.operators.upsert import upsert
 from emporium.plans import analytics, bronze, end_to_end, ingestion, quality, warehouse
@@ -281,9 +282,10 @@ def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
     cut = warehouse.midpoint_cut(raw)
     store = new_run_dir(spark, "upsert")
     target_path = f"{store}/target"
-    bronze.bronze_order_items(raw.where(F.col(INGESTED_AT) <= F.lit(cut))) \
+    bronze.bronze_order_items(raw.where(F.col(INGESTED_AT) <= ntz_literal(cut))) \
         .write.parquet(target_path)
-    delta = bronze.bronze_order_items(raw.where(F.col(INGESTED_AT) > F.lit(cut)), newest=False)
+    delta = bronze.bronze_order_items(raw.where(F.col(INGESTED_AT) > ntz_literal(cut)),
+                                      newest=False)
     merged_path = f"{store}/merged"
     upsert(spark.read.parquet(target_path), delta, ["order_id", "order_item_id"],
            latest_by="ingested_at").write.parquet(merged_path)

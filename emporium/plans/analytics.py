@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import UNKNOWN, month_text
+from emporium.functions.columns import UNKNOWN, epoch_seconds, month_text
 from emporium.operators.joins import left_join_on_present_keys
 from emporium.plans.catalog import Warehouse, order_rollup
 from emporium.plans.model_sql import with_models
@@ -296,7 +296,7 @@ def purchase_gaps(w: Warehouse) -> DataFrame:
     that unique position; no shopper's purchases ever need to sit in one task.
     """
     from emporium.operators.ordering import with_positions
-    seconds = F.unix_micros(F.col("order_purchase_timestamp").cast("timestamp")) / 1e6
+    seconds = epoch_seconds("order_purchase_timestamp")
     orders = (_shoppers(w).where(F.col("order_purchase_timestamp").isNotNull())
               .select("customer_unique_id", seconds.alias("t")))
     placed = with_positions(orders, [F.col("customer_unique_id"), F.col("t")]) \

@@ -108,8 +108,8 @@ def landing_delay_report(files: DataFrame) -> DataFrame:
     """
     from emporium.sources.landing import day_of, table_of
     day = F.to_date(day_of(F.col("file_path")))
-    delay_hours = (F.unix_micros(F.col("landed_at").cast("timestamp"))
-                   - F.unix_micros(day.cast("timestamp"))) / 3.6e9
+    delay_hours = F.timestamp_diff("MICROSECOND", day.cast("timestamp_ntz"),
+                                   F.col("landed_at")) / 3.6e9
     return (files.select(table_of(F.col("file_path")).alias("table_name"),
                          day.alias("folder_date"), "landed_at", delay_hours.alias("h"))
             .groupBy("table_name", "folder_date")

@@ -21,6 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.functions.columns import ntz_literal
 from emporium.operators.concurrent import run_all
 from emporium.operators.upsert import high_water_mark, newer_than, upsert
 from emporium.plans import gold
@@ -231,7 +232,7 @@ def midpoint_cut(raw_orders: DataFrame):
 
 def up_to(raw: Mapping[str, DataFrame], cut) -> dict[str, DataFrame]:
     """Every raw table restricted to rows ingested at or before the cut."""
-    return {n: df.where(F.col(INGESTED_AT) <= F.lit(cut)) for n, df in raw.items()}
+    return {n: df.where(F.col(INGESTED_AT) <= ntz_literal(cut)) for n, df in raw.items()}
 
 
 def _row_counts_sql() -> str:

@@ -77,3 +77,25 @@ def test_surrogate_key(spark):
     assert _one(spark, [42, None], c.surrogate_key, "bigint") == [
         "a1d0c6e83f027327d8461063f4ac58a6", None]
     assert _one(spark, ["Unknown"], c.surrogate_key) == ["88183b946cc5f0e8c96b2e66e1c74a7e"]
+
+
+def test_results_do_not_depend_on_the_session_zone_or_ansi(spark):
+    import datetime as dt
+
+    from emporium.functions.columns import epoch_seconds, ntz_literal
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        df = spark.createDataFrame([(dt.datetime(2021, 3, 13, 12), dt.datetime(2021, 3, 14, 12))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        r = df.select((epoch_seconds("b") - epoch_seconds("a")).alias("d"),
+                      ntz_literal(dt.datetime(2026, 7, 15, 5, 6, 0, 896350)).alias("t")).first()
+        # A day across a daylight-saving change is still 24 hours of wall clock.
+        assert r.d == 86400 and r.t == dt.datetime(2026, 7, 15, 5, 6, 0, 896350)
+        with pytest.raises(Exception):
+            _one(spark, ["abc"], c.strict_integer)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
