@@ -23,11 +23,13 @@ def with_positions(df: DataFrame, order: Sequence[Column], partitions: int | Non
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
     full_order = [*order, F.col("_row_id")]
-    ranged = tagged.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order) \
-                   .checkpoint()
+    # Without a fixed count, adaptive execution sizes the ranges from the data
+    # (merging only neighbouring ranges, so the order holds).
+    ranged = (tagged.repartitionByRange(partitions, *full_order) if partitions
+              else tagged.repartitionByRange(*full_order))
+    ranged = ranged.sortWithinPartitions(*full_order).checkpoint()
     ranged = ranged.withColumn("_part", F.spark_partition_id())
     counts = sorted((r[0], r[1]) for r in ranged.groupBy("_part").count().collect())
     offsets, running = [], 0
