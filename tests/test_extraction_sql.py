@@ -84,3 +84,31 @@ def test_resume_after_stop_lands_only_the_stopped_batch_twice(spark, sf001, duck
             assert block == stopped and count == 2 * occurrences
             twice += 1
     assert twice > 0
+
+
+def test_resumed_state_equals_an_uninterrupted_run(spark, sf001):
+    import datetime
+
+    from emporium.session import new_run_dir
+    from emporium.sources.extract_run import extract_all
+    table = ("raw_order_items",)
+    sources = jobs._sources(spark, sf001)
+    marks = jobs._stored_marks(spark, sf001)
+    t1 = jobs.run_time_after_marks(marks)
+    t2 = t1 + datetime.timedelta(hours=1)
+
+    def state(work):
+        row = extract_all(spark, sources, f"{work}/landing", f"{work}/state", t2, table,
+                          marks).state.where("table_name = 'raw_order_items'").first()
+        return row.last_values, row.batch_number
+
+    straight = state(new_run_dir(spark, "test-straight"))
+    work = new_run_dir(spark, "test-resumed")
+
+    def stop(name, manifest):
+        raise InterruptedError(name)
+
+    with pytest.raises(InterruptedError):
+        extract_all(spark, sources, f"{work}/landing", f"{work}/state", t1, table, marks,
+                    max_batches=1, before_save=stop)
+    assert state(work) == straight
