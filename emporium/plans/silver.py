@@ -47,13 +47,15 @@ def silver_geolocation(bronze: DataFrame) -> DataFrame:
 def silver_products(bronze_products: DataFrame, bronze_translation: DataFrame) -> DataFrame:
     """Products with the English category name, matched on the uncleaned name.
 
-    The translation table has a fixed, small size, so it is broadcast: the
-    product side is never shuffled. A name with two translations yields two
-    rows; NULL never matches.
+    No broadcast is forced: adaptive execution measures the translation side
+    at run time and broadcasts it only while it stays under
+    ``spark.sql.autoBroadcastJoinThreshold``, falling back to a sort-merge
+    join beyond that. A name with two translations yields two rows; NULL
+    never matches.
     """
-    translation = F.broadcast(bronze_translation.select(
+    translation = bronze_translation.select(
         F.col("product_category_name").alias("_name"),
-        F.col("product_category_name_english").alias("_english")))
+        F.col("product_category_name_english").alias("_english"))
     joined = bronze_products.join(
         translation, bronze_products["product_category_name"] == translation["_name"], "left")
     return joined.select(

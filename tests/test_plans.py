@@ -57,6 +57,17 @@ def test_purchase_gaps_uses_no_window(spark, sf001):
     assert "Window" not in text
 
 
-def test_translation_broadcast_keeps_products_unshuffled(spark, sf001):
-    text = plan(Warehouse(spark, sf001)["silver_products"])
-    assert "BroadcastHashJoin" in text
+def test_translation_join_broadcasts_only_under_the_size_threshold(spark, sf001):
+    small = Warehouse(spark, sf001)["silver_products"]
+    small.write.format("noop").mode("overwrite").save()
+    assert "BroadcastHashJoin" in plan(small)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = Warehouse(spark, sf001)["silver_products"]
+        large.write.format("noop").mode("overwrite").save()
+        text = plan(large)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" not in text and "SortMergeJoin" in text
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
