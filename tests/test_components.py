@@ -36,6 +36,22 @@ def test_small_graph_with_a_long_chain_and_a_hub(spark):
     assert got == want
 
 
+def test_hub_seller_holding_a_third_of_edges_matches_union_find(spark):
+    import random
+    rnd = random.Random(11)
+    edges = []
+    for i in range(3000):
+        shopper = f"c:{i:05d}"
+        if i % 3 == 0:
+            edges.append((shopper, "s:hub"))
+        if rnd.random() < 0.5:
+            edges.append((shopper, f"s:{rnd.randrange(400):04d}"))
+    edges += edges[:200]
+    df = spark.createDataFrame(edges, "src string, dst string").repartition(8)
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == _union_find(edges)
+
+
 def test_buyer_seller_components_match_union_find(spark, sf001, duck):
     sql = with_models(
         "SELECT DISTINCT 'c:' || c.customer_unique_id, 's:' || i.seller_id "

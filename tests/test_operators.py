@@ -20,6 +20,29 @@ def test_newest_per_key_with_tie_break(spark):
     assert got == [("a", 2, "y"), ("b", 1, "z")]
 
 
+def test_newest_per_key_with_a_hot_key_matches_brute_force(spark):
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for i in range(6000):
+        # A third of all rows share one key; the rest spread over many keys.
+        key = "hot" if i % 3 == 0 else f"k{rnd.randrange(800)}"
+        t = rnd.choice([None, 1, 2, 3]) if key != "hot" else rnd.randrange(50)
+        rows.append((key, t, rnd.choice([None, "x", "y", "z"])))
+    rows += rows[:500]
+    df = spark.createDataFrame(rows, "k string, t int, v string").repartition(8)
+
+    def rank(row):
+        return tuple((0,) if x is None else (1, x) for x in row[1:])
+
+    want = {}
+    for row in rows:
+        if row[0] not in want or rank(row) > rank(want[row[0]]):
+            want[row[0]] = row
+    got = sorted(map(tuple, latest_per_key(df, ["k"], "t").collect()))
+    assert got == sorted(want.values())
+
+
 def test_upsert_replaces_inserts_and_is_idempotent(spark):
     target = spark.createDataFrame([("a", 1, "old"), ("b", 1, "keep")], "k string, n int, v string")
     delta = spark.createDataFrame([("a", 2, "new"), ("a", 3, "newer"), ("c", 1, "ins")],
