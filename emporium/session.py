@@ -48,14 +48,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Lineage cuts, intermediate tables and streaming progress live here, so
     that any executor can read what another wrote and a lost executor costs
-    only a recomputation. The setting is read from the session; when it is
-    unset (a bare local session) a folder is created and registered once.
+    only a recomputation. The setting is read from the session. Only a
+    local-mode session (tests, a laptop) may leave it unset; one folder is
+    then created and registered once. On a cluster a machine-local folder
+    would be invisible to the other executors, so an unset setting is an
+    error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         import tempfile
         configured = tempfile.mkdtemp(prefix="emporium-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
