@@ -1,13 +1,14 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Every node starts labelled with itself. Each round first lets every node take
-the smallest label among itself and its neighbours (one aggregation over the
-edges), then jumps each label to its own label's label (one join), which
-halves path lengths so the number of rounds grows with the logarithm of the
-component diameter rather than the diameter itself. Labels only decrease, so
-the result is each component's smallest node. Each round's labels are
-checkpointed to the shared folder, which bounds lineage and makes a lost
-executor cost one round, not the whole history.
+Every node starts labelled with itself. Each round lets every node find the
+smallest label among itself and its neighbours, offers it both to the node and
+to the node that its current label names, then jumps each label to its own
+label's label. Offering to the label merges whole groups at once, so the
+number of rounds grows with the logarithm of the longest chain, also when node
+names are hashes in no order along it. Labels only decrease, so the result is
+each component's smallest node. Each round's labels are checkpointed to the
+shared folder, which bounds lineage and makes a lost executor cost one round,
+not the whole history.
 """
 
 from __future__ import annotations
@@ -18,28 +19,31 @@ from pyspark.sql import functions as F
 from emporium.session import shared_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node with an edge; component = smallest node."""
     shared_dir(edges.sparkSession)
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")) \
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))) \
         .where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among a node and its neighbours.
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b") \
+    # The first labels take each node's smallest neighbour from the edges alone.
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")) \
+        .select("node", F.least("node", "label").alias("label")).checkpoint()
+    while True:
+        seen = both.join(labels.withColumnRenamed("node", "b"), "b") \
             .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer"))
-        hooked = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        # Pointer jumping: a node takes the label of the node it points to.
+        best = labels.join(seen, "node").select(
+            "node", "label", F.least("label", "offer").alias("best"))
+        # One aggregation hands each node the best label offered to it by its
+        # own neighbourhood and by every node that points to it.
+        offers = best.select("node", F.col("best").alias("label")).unionByName(
+            best.where(F.col("best") < F.col("label")).select(
+                F.col("label").alias("node"), F.col("best").alias("label")))
+        hooked = offers.groupBy("node").agg(F.min("label").alias("label"))
         target = hooked.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = hooked.join(target, "label", "left").select(
-            "node", F.least("label", F.coalesce("jump", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
+        jumped = hooked.join(target, "label").select(
+            "node", F.least("label", "jump").alias("label")).checkpoint()
+        settled = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
+            .where(F.col("label") != F.col("old")).isEmpty()
         labels = jumped
-        if changed == 0:
+        if settled:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -36,6 +36,15 @@ def test_small_graph_with_a_long_chain_and_a_hub(spark):
     assert got == want
 
 
+def test_long_path_with_names_in_random_order(spark):
+    import random
+    names = list(range(1000))
+    random.Random(5).shuffle(names)
+    df = spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {n: 0 for n in names}
+
+
 def test_hub_seller_holding_a_third_of_edges_matches_union_find(spark):
     import random
     rnd = random.Random(11)
