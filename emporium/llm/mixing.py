@@ -119,10 +119,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_share: floa
         .withColumn("words", F.least((block + 1) * length, end) - F.col("start") - F.col("first"))
 
     # Slots unfold in two steps, so that a large source is shared by many tasks.
+    # A fixed number of tasks, as the few rows give no hint of what they become.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = sources.where("slots > 0").select(
         "source_key", "blocks", "slots", "shards",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOTS_AT_ONCE))).alias("run")) \
-        .repartition("source_key", "run")
+        .repartition(tasks, "source_key", "run")
     first_slot = F.col("run") * SLOTS_AT_ONCE
     slots = runs.select(
         "source_key", "blocks", "shards",
@@ -132,7 +134,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_share: floa
         .withColumn("block", _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"),
                                        F.col("source_key"), F.col("pass"))) \
         .select("source_key", "block", "shard", "slot", "pass")
-    taken = slots.join(parts, ["source_key", "block"]).select(
+    taken = slots.join(parts.hint("merge"), ["source_key", "block"]).select(
         "shard", "slot", "pass", "doc_id", "copy", "first", "words")
     return placed.select("doc_id", "copy", "source", "size", "source_size", "target"), taken
 
