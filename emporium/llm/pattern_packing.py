@@ -17,8 +17,10 @@ the pieces of each length then places every piece without a further shuffle.
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,37 +31,40 @@ from emporium.session import shared_dir
 
 END_ID = 1
 COARSE = 128            # coarse length classes of a sequence
-KNOWN_WORDS = 400_000   # words whose ids a task remembers before it starts afresh
+KNOWN_WORDS = 1_200_000  # words whose ids a worker process remembers
 LONG_WORD = 64          # characters from which a word is not remembered
 NUMBERING_PARTS = 256   # parts of one length that are numbered independently
 
 
-class WordTokenizer:
-    """Token ids of whole texts as little-endian 32-bit bytes.
+class WordTokenizer(dict):
+    """Token ids of texts, as little-endian 32-bit bytes, by way of their words.
 
     White space always ends a token of the vocabularies meant here (their
     pre-tokenizer drops it), so a text's ids are those of its words in order,
-    and most words have been seen before.
+    and most words have been seen before. The first ``KNOWN_WORDS`` different
+    words are remembered, among which are all the frequent ones.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.asarray(e.ids, "<u4").tobytes() for e in found]
+    def __missing__(self, word: str) -> bytes:
+        found = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        ids = array("I", found).tobytes()
+        if len(self) < KNOWN_WORDS and len(word) < LONG_WORD:
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self._known
-        if len(known) > KNOWN_WORDS:
-            known = self._known = {"": b""}
-        new = [w for w in set(words) if w not in known]
-        fresh = dict(zip(new, self._encode(new)))
-        known.update((w, ids) for w, ids in fresh.items() if len(w) < LONG_WORD)
-        return b"".join([known[w] if w in known else fresh[w] for w in words])
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def tokenizer_of(path: str) -> WordTokenizer:
+    """The tokenizer of a worker process, which keeps its words from task to task."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 4096,
@@ -76,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 4096,
     end = np.asarray([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = tokenizer_of(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
