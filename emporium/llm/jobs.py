@@ -45,10 +45,9 @@ def _held_out(doc_id: str = "doc_id"):
 
 def scored_for_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with ``score``, from a model fitted on the folder's labels."""
-    labels = read_parquet_table(spark, folder, "labels").where(~_held_out() & F.col("toxic").isNotNull()) \
-        .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = read_parquet_table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.with_toxicity(docs, toxicity.fit(texts.join(labels, "doc_id")))
+    labels = read_parquet_table(spark, folder, "labels").where(~_held_out())
+    labelled = read_parquet_table(spark, folder, "documents")
+    return toxicity.with_toxicity(docs, toxicity.fit(labelled, labels))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,11 +149,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
 
 
-def _marking_terms(texts: DataFrame, evidence: float, most: int) -> tuple[list[str], list[str]]:
+def _marking_terms(texts: DataFrame, share: float, evidence: float,
+                   most: int) -> tuple[list[str], list[str]]:
     """Word beginnings and words that toxic texts hold far more often than others.
 
     Each task counts its own texts, so only sums are shuffled. A term needs the
-    given log-likelihood gain over the overall toxic share.
+    given log-likelihood gain over the overall ``share`` of toxic texts.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = (Counter(), Counter())
@@ -161,7 +162,7 @@ def _marking_terms(texts: DataFrame, evidence: float, most: int) -> tuple[list[s
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 words = {t.strip(EDGES) for t in set((text or "").lower().split())}
                 terms = {w[:n] for w in words for n in range(4, min(len(w), 7) + 1)}
-                seen[int(toxic)].update(terms | {w + " " for w in words if w} | {""})
+                seen[int(toxic)].update(terms | {w + " " for w in words if w})
         terms = np.array(sorted(seen[0].keys() | seen[1].keys()), dtype=object)
         for start in range(0, len(terms), 50_000):
             part = terms[start:start + 50_000]
@@ -171,15 +172,10 @@ def _marking_terms(texts: DataFrame, evidence: float, most: int) -> tuple[list[s
 
     counts = texts.mapInPandas(count, "term string, clean long, toxic long") \
         .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    all_texts = counts.where("term = ''").first()
-    if all_texts is None or not all_texts["toxic"] or not all_texts["clean"]:
-        return [], []
-    share = all_texts["toxic"] / (all_texts["toxic"] + all_texts["clean"])
     own = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     gain = F.col("toxic") * F.log(own / share) \
         + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - own) / (1 - share))).otherwise(0)
-    found = counts.where("term <> ''").withColumn("gain", gain) \
-        .where((F.col("gain") >= evidence) & (own >= 0.5)) \
+    found = counts.withColumn("gain", gain).where((F.col("gain") >= evidence) & (own >= 0.5)) \
         .orderBy(F.desc("gain"), F.desc(F.length("term")), "term").limit(20 * most).collect()
     words = [r["term"][:-1] for r in found if r["term"].endswith(" ")][:most]
     beginnings: list[str] = []
@@ -189,28 +185,25 @@ def _marking_terms(texts: DataFrame, evidence: float, most: int) -> tuple[list[s
     return beginnings, words
 
 
-def fit(labelled: DataFrame, texts_per_label: int = 10_000, evidence: float = 8.0,
+def fit(docs: DataFrame, labels: DataFrame, texts_per_label: int = 10_000, evidence: float = 8.0,
         most_terms: int = 300) -> ToxicityModel:
-    """Learn lexicon and weights from (text, toxic) with toxic 0 or 1.
+    """Learn lexicon and weights from documents with labels (doc_id, toxic), toxic 0 or 1.
 
-    At most ``texts_per_label`` texts of each label are used, picked by a hash
-    of the text, and weighted by the number of texts they stand for. Rows
-    without a label are ignored; without both labels the prior weights hold.
+    About ``texts_per_label`` texts of each label are used, picked by a hash of
+    their id, and weighted by the number of texts they stand for. Other labels
+    are ignored; without texts of both kinds the prior weights hold.
     """
-    labelled = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int"))
-    totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    # Short hashes are ranked, so texts reach only the tasks that need them.
-    order = F.xxhash64("text")
-    sample = None
-    for label, total in sorted(totals.items()):
-        chosen = labelled.where(F.col("toxic") == label)
-        if total > texts_per_label:
-            most = F.lit(2.0 ** 64 * texts_per_label / total - 2.0 ** 63)
-            chosen = chosen.where(order.cast("double") < most)
-        sample = chosen if sample is None else sample.unionByName(chosen)
-    if sample is None:
+    labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    if len(totals) < 2:
         return ToxicityModel([], [], PRIOR)
-    beginnings, words = _marking_terms(sample, evidence, most_terms)
+    share = F.when(F.col("toxic") == 1, texts_per_label / totals[1]).otherwise(texts_per_label / totals[0])
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    chosen = labels.where(place < share)
+    # At most about twice texts_per_label rows, so they may go to every task.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    used = {label: min(total, texts_per_label) for label, total in totals.items()}
+    beginnings, words = _marking_terms(sample, used[1] / (used[0] + used[1]), evidence, most_terms)
     model = ToxicityModel(beginnings, words, PRIOR)
     names = [f"x{i}" for i in range(len(PRIOR))]
 
@@ -221,7 +214,7 @@ def fit(labelled: DataFrame, texts_per_label: int = 10_000, evidence: float = 8.
     # Equal rows are summed before they reach the driver; few kinds of rows exist.
     rows = sample.mapInPandas(extract, ", ".join(f"{n} double" for n in names) + ", toxic int") \
         .groupBy(*names, "toxic").count().toPandas()
-    if len(totals) < 2:
+    if rows["toxic"].nunique() < 2:
         return model
     seen = rows.groupby("toxic")["count"].transform("sum")
     weight = (rows["count"] * rows["toxic"].map(totals) / seen).to_numpy(float)
