@@ -2,8 +2,9 @@
 
 Lines are parsed to a fixed depth: by their number of tokens, then by their
 leading tokens, in which every token with a digit counts as a variable field.
-What follows is variable too, so "Updated 3 May by Ann" and "Updated 12 June by
-Bob" have one template. Templates that recur in otherwise different documents
+What follows is variable too, so lines such as "Page 3 of the yearly report of the
+board for Ann" have one template for all pages and readers. A line that leads
+with more fields than words, like a row of figures, is its own template. Templates that recur in otherwise different documents
 are boilerplate, and their lines are dropped everywhere.
 
 Copies of a document share all their templates and must not be mistaken for
@@ -29,9 +30,11 @@ def _tokens(line: Column) -> Column:
 
 def _template(tokens: Column) -> Column:
     """Hash of token count and masked leading tokens; NULL for a blank line."""
-    lead = F.array_join(F.slice(tokens, 1, LEADING_TOKENS), " ")
-    masked = F.regexp_replace(lead, r"\S*[0-9]\S*", "<*>")
-    return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), masked))
+    lead = F.slice(tokens, 1, LEADING_TOKENS)
+    fields = F.size(F.filter(lead, lambda t: F.regexp_like(t, F.lit("[0-9]"))))
+    masked = F.regexp_replace(F.array_join(lead, " "), r"\S*[0-9]\S*", "<*>")
+    known = F.when(fields * 2 < F.size(lead), masked).otherwise(F.array_join(tokens, " "))
+    return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), known))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def without_boilerplate(docs: DataFrame, **thresholds) -> DataFrame:
     drops = marked.groupBy("doc_key").agg(F.collect_set("at").alias("_drop"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_drop", i))
     columns = [F.char_length("text").cast("long").alias(c) if c == "n_chars" else F.col(c)
-               for c in docs.columns]
+               for c in docs.columns if c != "dropped_lines"]
     return docs.withColumn("_key", F.xxhash64("doc_id", "text")) \
         .join(drops.withColumnRenamed("doc_key", "_key"), "_key", "left") \
         .withColumn("text", F.when(F.col("_drop").isNull(), F.col("text"))

@@ -157,7 +157,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     row. Columns are those of ``docs``; ``n_chars`` is that of the new text.
     """
     _, taken = mix(docs, **options)
-    picks = taken.groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "pass") \
+    picks = taken.groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"),
+                          F.col("pass").alias("_pass")) \
         .agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts"))
     numbered = docs.withColumn("_size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))) \
         .withColumn("_hash", F.xxhash64("text")) \

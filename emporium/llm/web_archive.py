@@ -73,7 +73,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         .groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")) \
         .where("n > 1").select("payload_digest", "first")
     records = spread_lookup(digested, firsts, ["payload_digest"], F.col("page_id")) \
-        .withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first"))).drop("first")
+        .withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first").cast("string"))).drop("first")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = open_store(folder)
@@ -144,7 +144,10 @@ def parse_record(record: bytes) -> dict:
     block = rest[:int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     declared = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    number = lambda name: int(fields[name].strip("<>").rpartition(":")[2])
+
+    def number(name: str) -> int:
+        return int(fields[name].strip("<>").rpartition(":")[2])
+
     if fields["WARC-Type"] == "revisit":
         length = int(http.rpartition(b"Content-Length: ")[2])
         return {"page_id": number("WARC-Record-ID"), "payload_bytes": length,

@@ -57,7 +57,7 @@ def fingerprints(texts: DataFrame) -> DataFrame:
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of equal winners among the bins that either has; 1 for two texts without words."""
-    bins = lambda a: F.transform(a, lambda s: F.shiftright(s, NAME_BITS))
+    bins = lambda a: F.transform(a, lambda s: F.shiftright(s, NAME_BITS))
     used = F.size(F.array_union(bins(one), bins(other)))
     return F.when(used == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / used)
 
