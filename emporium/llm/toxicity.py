@@ -30,6 +30,7 @@ QUOTES = "\"'“”„«»‘’"
 EDGES = QUOTES + ".,;:!?()[]{}<>*_~-–—…"
 WINDOW = 8
 KNOWN_WORDS = 300_000
+LEAST_ODDS = 20
 NONE, EXACT, MISSPELLED = 0, 1, 2
 # What one hit of each kind is worth before labels say otherwise: exact,
 # misspelled, quoted exact, quoted misspelled; the last is the constant.
@@ -154,7 +155,8 @@ def _marking_terms(texts: DataFrame, share: float, evidence: float,
     """Word beginnings and words that toxic texts hold far more often than others.
 
     Each task counts its own texts, so only sums are shuffled. A term needs the
-    given log-likelihood gain over the overall ``share`` of toxic texts.
+    given log-likelihood gain over the overall ``share`` of toxic texts, and
+    ``LEAST_ODDS`` times the odds of that share.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = (Counter(), Counter())
@@ -175,7 +177,8 @@ def _marking_terms(texts: DataFrame, share: float, evidence: float,
     own = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     gain = F.col("toxic") * F.log(own / share) \
         + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - own) / (1 - share))).otherwise(0)
-    found = counts.withColumn("gain", gain).where((F.col("gain") >= evidence) & (own >= 0.5)) \
+    marks = own * (1 - share) >= LEAST_ODDS * share * (1 - own)
+    found = counts.withColumn("gain", gain).where((F.col("gain") >= evidence) & marks) \
         .orderBy(F.desc("gain"), F.desc(F.length("term")), "term").limit(20 * most).collect()
     words = [r["term"][:-1] for r in found if r["term"].endswith(" ")][:most]
     beginnings: list[str] = []
