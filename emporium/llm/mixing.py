@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.llm.expressions import let
 from emporium.operators.joins import spread_lookup
 from emporium.session import shared_dir
 
@@ -164,10 +165,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         .withColumn("_hash", F.xxhash64("text")) \
         .withColumn("_row", F.row_number().over(Window.partitionBy("doc_id").orderBy("_size", "_hash")))
     tokens = F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), F.lit(0))
-    pieces = F.transform("_parts", lambda p: F.array_join(
-        F.slice("_tokens", (p["first"] + 1).cast("int"), p["words"].cast("int")), ""))
-    text = F.regexp_replace(F.array_join(pieces, ""), r"[\x20\x09-\x0D]+$", "")
+    # The text is cut into words once, not for each part taken from it.
+    joined = let(tokens, lambda words: F.array_join(F.transform("_parts", lambda p: F.array_join(
+        F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")), "")), ""))
+    text = F.regexp_replace(joined, r"[\x20\x09-\x0D]+$", "")
     return numbered.join(picks, numbered["doc_id"].eqNullSafe(picks["_id"])
                          & (numbered["_row"] == picks["_copy"])) \
-        .withColumn("_tokens", tokens).withColumn("text", text) \
+        .withColumn("text", text) \
         .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
