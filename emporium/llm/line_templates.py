@@ -19,22 +19,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.expressions import let
 from emporium.operators.joins import spread_lookup
+from emporium.session import shared_dir
 
 LEADING_TOKENS = 8
 
 
 def _tokens(line: Column) -> Column:
-    return F.filter(F.split(line, r"\s+"), lambda t: t != "")
+    """The tokens of a line; one empty token for a blank line."""
+    return F.split(F.btrim(line, F.lit(" \t\r\f\v")), r"\s+")
 
 
 def _template(tokens: Column) -> Column:
     """Hash of token count and masked leading tokens; NULL for a blank line."""
     lead = F.slice(tokens, 1, LEADING_TOKENS)
-    fields = F.size(F.filter(lead, lambda t: F.regexp_like(t, F.lit("[0-9]"))))
-    masked = F.regexp_replace(F.array_join(lead, " "), r"\S*[0-9]\S*", "<*>")
+    is_field = lambda t: F.regexp_like(t, F.lit("[0-9]"))
+    fields = F.size(F.filter(lead, is_field))
+    masked = F.array_join(F.transform(lead, lambda t: F.when(is_field(t), "<*>").otherwise(t)), " ")
     known = F.when(fields * 2 < F.size(lead), masked).otherwise(F.array_join(tokens, " "))
-    return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), known))
+    return F.when(F.get(tokens, F.lit(0)) != "", F.xxhash64(F.size(tokens), known))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     parsed = docs.select(
         F.xxhash64("doc_id", "text").alias("doc_key"),
         F.transform(F.split("text", "\n"),
-                    lambda line: _with_tokens(_tokens(line))).alias("lines"))
+                    lambda line: let(_tokens(line), _with_tokens)).alias("lines"))
     shape = F.xxhash64(F.transform("lines", lambda x: x["words"]))
     return parsed.select("doc_key", "lines", shape.alias("shape"),
                          F.posexplode("lines").alias("at", "line")) \
@@ -64,17 +68,16 @@ def _several(name: str) -> Column:
     return F.greatest(bitmap(1), bitmap(2))
 
 
-def boilerplate_templates(docs: DataFrame, min_places: int = 3, short_words: int = 5,
+def boilerplate_templates(lines: DataFrame, total: int, min_places: int = 3, short_words: int = 5,
                           short_places: int = 20, short_share: float = 0.001) -> DataFrame:
-    """Templates that recur in at least ``min_places`` independent places.
+    """Templates of ``lines`` that recur in at least ``min_places`` independent places.
 
     Lines of fewer than ``short_words`` tokens also recur by chance. They need
-    ``short_places`` places and must occur in ``short_share`` of all documents;
+    ``short_places`` places and must occur in ``short_share`` of all ``total`` documents;
     single tokens are never boilerplate.
     """
-    total = docs.count()
     places = F.least(_several("shape"), F.greatest(_several("previous"), _several("following")))
-    return _lines(docs).groupBy("template").agg(
+    return lines.groupBy("template").agg(
         F.max("words").alias("words"), F.count(F.lit(1)).alias("lines"), places.alias("places")) \
         .where(F.when(F.col("words") >= short_words, F.col("places") >= min_places)
                .otherwise((F.col("words") > 1) & (F.col("places") >= short_places)
@@ -90,8 +93,11 @@ def without_boilerplate(docs: DataFrame, **thresholds) -> DataFrame:
     but boilerplate becomes empty, a NULL text stays NULL. Repeated rows are
     treated alike. An empty table gives an empty result.
     """
-    lines = _lines(docs).select("doc_key", "at", "template")
-    marked = spread_lookup(lines, boilerplate_templates(docs, **thresholds), ["template"],
+    shared_dir(docs.sparkSession)
+    # Parsing is the larger part of the work, so it is done once. No text is stored.
+    lines = _lines(docs).checkpoint()
+    templates = boilerplate_templates(lines, docs.count(), **thresholds)
+    marked = spread_lookup(lines.select("doc_key", "at", "template"), templates, ["template"],
                            F.col("doc_key")).where("recurs")
     drops = marked.groupBy("doc_key").agg(F.collect_set("at").alias("_drop"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_drop", i))
