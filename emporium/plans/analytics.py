@@ -260,9 +260,12 @@ def cohort_retention(w: Warehouse) -> DataFrame:
               .select("customer_unique_id",
                       _month_index(F.col("order_purchase_timestamp")).alias("m"))
               .distinct())
-    first = active.groupBy("customer_unique_id").agg(F.min("m").alias("cohort"))
+    first = active.groupBy(F.col("customer_unique_id").alias("_shopper")) \
+        .agg(F.min("m").alias("cohort"))
     sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    counts = (active.join(first, "customer_unique_id")
+    # Null-safe, as the cohort sizes count shoppers without an id too.
+    same_shopper = active["customer_unique_id"].eqNullSafe(first["_shopper"])
+    counts = (active.join(first, same_shopper)
               .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("month_offset"))
               .agg(F.count(F.lit(1)).alias("active")))
     cohort_text = F.format_string("%04d-%02d", (F.col("cohort") / 12).cast("int"),
@@ -282,7 +285,7 @@ COHORT_RETENTION_SQL = with_models(
     "s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort) "
     "SELECT strftime(f.cohort, '%Y-%m') AS cohort_month, "
     "CAST(date_diff('month', f.cohort, a.m) AS INTEGER) AS month_offset, "
-    "s.cohort_size, count(*) AS active FROM a JOIN f ON a.u = f.u "
+    "s.cohort_size, count(*) AS active FROM a JOIN f ON a.u IS NOT DISTINCT FROM f.u "
     "JOIN s ON s.cohort = f.cohort GROUP BY 1, 2, 3",
     ["silver_orders", "silver_customers"])
 
