@@ -426,9 +426,7 @@ def read_landing_files(spark: SparkSession, root: str,
                        table: str = "raw_order_payments") -> DataFrame:
     """Every record of one table's complete landed arrays, all columns as text."""
     s = spec(table)
-    records = landing.read_records(landing.files_of(_landed(spark, root), table), s)
-    objects = records.where(F.ltrim("raw_text").startswith("{"))
-    return objects.select(*s.raw_columns, "file_path")
+    return landing.read_records(landing.files_of(_landed(spark, root), table), s)
 
 
 def _load(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:

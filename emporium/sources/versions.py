@@ -60,9 +60,14 @@ def read_version(spark: SparkSession, version: Version) -> DataFrame:
     return spark.read.parquet(version.path)
 
 
-def write_version(df: DataFrame, root: str, table: str, wave: int) -> Version:
+def tagged(root: str, table: str, tag: str) -> Version | None:
+    """The committed version that was written with a tag."""
+    return next((v for v in committed_versions(root, table) if f"-{tag}-" in v.name), None)
+
+
+def write_version(df: DataFrame, root: str, table: str, wave: int, tag: str = "") -> Version:
     """Write a new version into a fresh folder; visible only once committed."""
-    name = f"w{wave:06d}-{uuid.uuid4().hex[:8]}"
+    name = f"w{wave:06d}-{tag}{'-' if tag else ''}{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{table}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return Version(wave, name, path)
