@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Keep, for each key, the row with the greatest ``order_col``.
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
+                   break_ties: bool = False) -> DataFrame:
+    """Keep, for each key, one row with the greatest ``order_col``.
 
-    Ties on ``order_col`` are broken by the remaining columns, so the pick is
-    deterministic even when differing rows share a time. This is an aggregate,
-    not a window: each map task collapses its own copies of a key before the
-    shuffle, so a key repeated in a third of all rows still ships one row per
-    task instead of landing whole in one sort.
+    Rows that tie on ``order_col`` are taken to be copies, so only the key, the
+    order and the columns used later are read and shuffled. Where tied rows can
+    differ, ``break_ties`` orders them by their other columns, which reads them all.
+    Each map task keeps one row per key before the shuffle, so a key repeated in a
+    third of all rows does not land whole in one task.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    ranked = F.struct(F.col(order_col).alias("_order"), *rest)
-    picked = df.groupBy(*keys).agg(F.max(ranked).alias("_latest"))
-    return picked.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in rest]) \
-                 .select(*df.columns)
+    ties = [c for c in df.columns if c not in keys and c != order_col] if break_ties else []
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last()
+                                                 for c in (order_col, *ties)])
+    return df.withColumn("_age", F.row_number().over(newest)).where("_age = 1").drop("_age")

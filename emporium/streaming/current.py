@@ -1,19 +1,20 @@
 """Keeping tables current from streams of raw rows.
 
-A stateful streaming aggregate keeps the newest version of every key
-(``max_by`` over the ingestion time) in Spark's checkpointed state store,
-partitioned by key across executors. In update mode each micro-batch emits
-only the keys whose newest version changed; a ``foreachBatch`` sink appends
-them to a change log (folded into a compacted base every few epochs) and,
-where a report follows the current rows, adjusts its counts by adding the
-new versions and retracting the replaced ones. An epoch writes version
-``epoch + 1`` of each table it touches; a replayed epoch finds its versions
-already committed and writes nothing twice.
+Each micro-batch is reduced to its newest row per key and appended to a change
+log, which is folded into a compacted base every few epochs. The streams hold no
+state of their own: the newest version of a key is found when the table is read.
+Where a report follows the current rows, its counts are adjusted by adding the
+new versions and retracting the replaced ones. A version of the change log
+carries the query and epoch that wrote it, so a replayed epoch writes nothing
+twice, and a new query over an existing store adds to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporium.functions.columns import clean_label, title_case, trim_spaces
 from emporium.operators.dedup import latest_per_key
-from emporium.operators.upsert import upsert
 from emporium.plans.bronze import bronze_order_items, bronze_orders
 from emporium.sources import versions
 
@@ -30,13 +30,6 @@ SUMMARY = "summary"
 UPDATES = "updates"
 
 
-def newest_versions(typed: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Streaming newest row per key (ties on order_col are identical rows)."""
-    rest = [c for c in typed.columns if c not in keys]
-    agg = typed.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order_col)).alias("_v"))
-    return agg.select(*keys, *[F.col("_v").getField(c).alias(c) for c in rest])
-
-
 class Summary:
     """A count (and optional sum) per group, kept in step with the current rows."""
 
@@ -75,22 +68,45 @@ class Summary:
         return stored.select(*cols)
 
 
-def _current_as_of(spark: SparkSession, store: str, keys: list[str],
-                   wave: int) -> DataFrame | None:
-    """The newest row per key after ``wave``: compacted base plus later changes."""
-    base_v = versions.latest(store, CURRENT, at_most=wave)
-    base = versions.read_version(spark, base_v) if base_v else None
-    after = base_v.wave if base_v else 0
-    changes = [versions.read_version(spark, v) for v in versions.committed_versions(store, UPDATES)
-               if after < v.wave <= wave]
-    if not changes:
-        return base
-    log = changes[0]
-    for c in changes[1:]:
-        log = log.unionByName(c)
-    if base is None:
-        return latest_per_key(log, keys, "ingested_at")
-    return upsert(base, log, keys, latest_by="ingested_at")
+def _changes(spark: SparkSession, store: str, after: int, to: int) -> DataFrame | None:
+    """The rows of the change log from the waves after ``after`` up to ``to``."""
+    parts = [versions.read_version(spark, v) for v in versions.committed_versions(store, UPDATES)
+             if after < v.wave <= to]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _rows_as_of(spark: SparkSession, store: str, wave: int) -> DataFrame | None:
+    """Compacted base and later changes; holds the newest row of every key after ``wave``."""
+    base = versions.latest(store, CURRENT, at_most=wave)
+    changes = _changes(spark, store, base.wave if base else 0, wave)
+    parts = [versions.read_version(spark, base)] if base else []
+    parts += [changes] if changes is not None else []
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _with_keys_of(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    wanted = others.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return rows.join(wanted, same, "left_semi")
+
+
+def _update_summary(spark: SparkSession, store: str, keys: list[str], summary: Summary,
+                    wave: int) -> None:
+    """Bring the summary from the wave it was last written for up to ``wave``."""
+    last = versions.latest(store, SUMMARY)
+    since = last.wave if last else 0
+    if since >= wave:
+        return
+    now = changes = _changes(spark, store, since, wave)
+    replaced = None
+    before = _rows_as_of(spark, store, since)
+    if before is not None:
+        # Only versions of the changed keys are shuffled.
+        replaced = latest_per_key(_with_keys_of(before, changes, keys), keys, "ingested_at")
+        now = changes.unionByName(replaced)
+    versions.write_version(
+        summary.apply(versions.read_version(spark, last) if last else None,
+                      latest_per_key(now, keys, "ingested_at"), replaced), store, SUMMARY, wave)
 
 
 def keep_current(spark: SparkSession, typed_stream: DataFrame, keys: Sequence[str],
@@ -98,41 +114,33 @@ def keep_current(spark: SparkSession, typed_stream: DataFrame, keys: Sequence[st
                  compact_every: int = 10) -> StreamingQuery:
     """Start (availableNow) a query that keeps ``store`` holding the newest row per key.
 
-    Each epoch appends only its changed rows to a change log; every
-    ``compact_every`` epochs the log is folded into a new base version, so an
-    epoch's work follows the size of its changes, not of the table.
+    Each epoch writes its own rows to a change log; every ``compact_every`` epochs
+    the log is folded into a new base version. With a summary, an epoch also looks
+    up the earlier versions of its keys, for which it scans the stored rows. One
+    query at a time may write to a store.
     """
     keys = list(keys)
+    query_id: Future[str] = Future()
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        wave = epoch_id + 1
-        # The changed rows feed several steps, so they are staged once as a
-        # table rather than re-running the state update for each.
-        staged = versions.latest(store, UPDATES)
-        if staged is None or staged.wave < wave:
-            versions.write_version(batch, store, UPDATES, wave)
-        updated = versions.read_version(spark, versions.latest(store, UPDATES))
+        tag = f"{query_id.result()}.{epoch_id}"
+        written = versions.tagged(store, UPDATES, tag)
+        if written is None:
+            last = versions.latest(store, UPDATES)
+            written = versions.write_version(latest_per_key(batch, keys, "ingested_at"), store,
+                                             UPDATES, last.wave + 1 if last else 1, tag)
+        wave = written.wave
         if summary is not None:
-            done = versions.latest(store, SUMMARY)
-            if done is None or done.wave < wave:
-                previous = _current_as_of(spark, store, keys, wave - 1)
-                replaced = None
-                if previous is not None:
-                    replaced = previous.join(updated.select(*keys), keys, "left_semi")
-                prev_s = versions.latest(store, SUMMARY, at_most=wave - 1)
-                prev_summary = versions.read_version(spark, prev_s) if prev_s else None
-                versions.write_version(summary.apply(prev_summary, updated, replaced),
-                                       store, SUMMARY, wave)
-        if wave % compact_every == 0:
-            done = versions.latest(store, CURRENT)
-            if done is None or done.wave < wave:
-                versions.write_version(_current_as_of(spark, store, keys, wave), store,
-                                       CURRENT, wave)
-
-    return (newest_versions(typed_stream, keys, "ingested_at")
-            .writeStream.outputMode("update").foreachBatch(apply)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            _update_summary(spark, store, keys, summary, wave)
+        base = versions.latest(store, CURRENT)
+        if wave - (base.wave if base else 0) >= compact_every:
+            rows = _rows_as_of(spark, store, wave)
+            versions.write_version(latest_per_key(rows, keys, "ingested_at"), store, CURRENT, wave)
+
+    query = (typed_stream.writeStream.foreachBatch(apply)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query_id.set_result(str(query.id))
+    return query
 
 
 def read_current(spark: SparkSession, store: str, keys: Sequence[str]) -> DataFrame | None:
@@ -140,7 +148,7 @@ def read_current(spark: SparkSession, store: str, keys: Sequence[str]) -> DataFr
     last = versions.latest(store, UPDATES)
     if last is None:
         return None
-    return _current_as_of(spark, store, list(keys), last.wave)
+    return latest_per_key(_rows_as_of(spark, store, last.wave), keys, "ingested_at")
 
 
 def read_summary(spark: SparkSession, store: str, summary: Summary) -> DataFrame | None:

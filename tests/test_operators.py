@@ -39,7 +39,7 @@ def test_newest_per_key_with_a_hot_key_matches_brute_force(spark):
     for row in rows:
         if row[0] not in want or rank(row) > rank(want[row[0]]):
             want[row[0]] = row
-    got = sorted(map(tuple, latest_per_key(df, ["k"], "t").collect()))
+    got = sorted(map(tuple, latest_per_key(df, ["k"], "t", break_ties=True).collect()))
     assert got == sorted(want.values())
 
 

@@ -52,6 +52,13 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert not any("review" in r for r in read)
 
 
+def test_newest_per_key_reads_and_shuffles_only_used_columns(spark, sf001):
+    text = plan(jobs.order_status_by_month(spark, sf001))
+    read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert read and all(r.count(":") <= 5 for r in read) and "WindowGroupLimit" in text
+    assert not any("customer_id" in r or "delivered" in r for r in read)
+
+
 def test_purchase_gaps_uses_no_window(spark, sf001):
     text = plan(jobs.purchase_gaps(spark, sf001))
     assert "Window" not in text
