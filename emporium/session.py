@@ -21,13 +21,19 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "emporium",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "emporium",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Master and number of shuffle partitions stay as submitted unless given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -84,13 +90,16 @@ def local_path(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    """Whether a file or folder exists, on a local disk, HDFS, S3 or Google Cloud Storage."""
     from pyarrow import fs as pafs
     filesystem, inner = pafs.FileSystem.from_uri(_as_uri(path))
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
 
 
 def _as_uri(path: str) -> str:
+    """The path as a URI that pyarrow knows; Spark's names for S3 become ``s3``."""
+    if path.startswith(("s3a://", "s3n://")):
+        return "s3" + path[3:]
     if "://" in path:
         return path
     if path.startswith("file:"):

@@ -41,11 +41,6 @@ class TableSpec:
     def raw_schema(self) -> T.StructType:
         return T.StructType([T.StructField(c, self.raw_type(c), True) for c in self.raw_columns])
 
-    @property
-    def text_schema(self) -> T.StructType:
-        """Every raw column as text: how landed JSON records are first read."""
-        return T.StructType([T.StructField(c, T.StringType(), True) for c in self.raw_columns])
-
     @property
     def source_columns(self) -> tuple[str, ...]:
         return self.columns
