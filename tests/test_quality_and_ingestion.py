@@ -26,6 +26,12 @@ def test_matches_cross_check_sql_on_odd_rows(spark, odd, duck_odd, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd), duck_odd, sql)
 
 
+def test_report_reads_each_silver_table_once(spark, sf001):
+    plan = jobs.quality_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # Products also read the category translation, whose own keys are not checked.
+    assert plan.count("Relation [") == len(quality.SILVER_INPUTS) + 1
+
+
 def test_report_has_all_26_checks(spark, sf001):
     rows = jobs.quality_report(spark, sf001).collect()
     assert len(rows) == 26
