@@ -2,13 +2,15 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from emporium.operators.dedup import latest_per_key
 from emporium.operators.upsert import upsert
 from emporium.plans import gold, quality
 from emporium.specs import spec
-from emporium.sources.extract import Mark, advance, assign_batches, extract, next_page
+from emporium.sources.extract import Mark, advance, assign_batches, extract, hex_starts, \
+    key_ranges, next_page
 
 T0 = datetime.datetime(2026, 8, 5, 12, 30)
 
@@ -73,8 +75,8 @@ def payments_count(df):
 def test_unique_check_ignores_nulls(spark):
     t = spark.createDataFrame([("a",), ("a",), (None,), (None,)], "customer_id string")
     check = quality.Check("customers", "customer_id", "unique")
-    got = [tuple(r) for r in quality.offending_values(check, {"silver_customers": t}).collect()]
-    assert got == [("a", 2)]
+    got = [tuple(r) for r in quality.offending_values({"silver_customers": t}, [check]).collect()]
+    assert got == [("customers", "customer_id", "unique", "a", 2)]
 
 
 def _geo(spark, n):
@@ -161,3 +163,13 @@ def test_unknown_table_is_an_error():
     from emporium.specs import spec as lookup
     with pytest.raises(ValueError):
         lookup("raw_refunds")
+
+
+@pytest.mark.parametrize("column,starts", [("k", [3, 7, 8]), ("t", hex_starts(5)), ("k", [])])
+def test_key_ranges_cover_each_row_once(spark, column, starts):
+    rows = [(i, f"{i * 4099 % 65536:04x}ab") for i in range(-2, 40)] + [(None, None)]
+    df = spark.createDataFrame(rows, "k bigint, t string")
+    ranges = key_ranges(column, starts)
+    assert len(ranges) == len(starts) + 1
+    hits = sum((F.coalesce(F.expr(r), F.lit(False)).cast("int") for r in ranges), F.lit(0))
+    assert [r[0] for r in df.select(hits).distinct().collect()] == [1]
