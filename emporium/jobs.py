@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from emporium.functions.columns import ntz_literal
 from emporium.operators.concurrent import run_all
 from emporium.operators.upsert import upsert
-from emporium.plans import analytics, bronze, end_to_end, ingestion, quality, warehouse
+from emporium.plans import analytics, bronze, end_to_end, freshness, ingestion, order_reports, \
+    quality, warehouse
 from emporium.plans.catalog import Warehouse
 from emporium.session import new_run_dir
 from emporium.sources import extract as extraction
@@ -246,16 +247,20 @@ def refresh_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _two_waves(spark: SparkSession, root: str, refresh_affected: bool = False,
-               stop_after: int | None = None) -> DataFrame:
+               stop_at: str | None = None) -> DataFrame:
     raw = read_all_raw(spark, root)
     cut = warehouse.midpoint_cut(raw["raw_orders"])
     store = new_run_dir(spark, "warehouse")
     warehouse.refresh(spark, warehouse.up_to(raw, cut), store, 1, report=False)
-    if stop_after is not None:
+    if stop_at is not None:
+        def stop(model: str) -> None:
+            if model == stop_at:
+                raise InterruptedError(f"stopped after writing {model}")
+
         try:
-            warehouse.refresh(spark, raw, store, 2, refresh_affected, stop_after=stop_after,
-                              report=False)
-        except warehouse.RefreshStopped:
+            warehouse.refresh(spark, raw, store, 2, refresh_affected, report=False,
+                              after_write=stop)
+        except InterruptedError:
             pass
     warehouse.refresh(spark, raw, store, 2, refresh_affected, report=False)
     return warehouse.read_model(spark, store, "fact_orders")
@@ -267,8 +272,8 @@ def refresh_warehouse_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_warehouse_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """As the incremental refresh, but the wave stops after 12 model writes and is rerun."""
-    return _two_waves(spark, root, stop_after=12)
+    """As the incremental refresh, but the wave stops once orders are cleansed, and is rerun."""
+    return _two_waves(spark, root, stop_at="silver_orders")
 
 
 def fact_orders_refresh_affected(spark: SparkSession, root: str) -> DataFrame:
@@ -494,3 +499,30 @@ def landing_delay_report(spark: SparkSession, root: str) -> DataFrame:
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Status changes between consecutive landed versions of each order."""
     return ingestion.order_status_transitions(read_raw(spark, root, "raw_orders"))
+
+
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    return order_reports.order_history(Warehouse(spark, root))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return order_reports.payment_reconciliation(Warehouse(spark, root))
+
+
+def order_stage_times(spark: SparkSession, root: str) -> DataFrame:
+    return order_reports.order_stage_times(Warehouse(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return order_reports.product_recommendations(Warehouse(spark, root))
+
+
+def warehouse_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Lag of each model in a warehouse built before the latest ingestion day began."""
+    raw = read_all_raw(spark, root)
+    newest = freshness.newest_rows(raw)
+    day = max(t for t in newest.values() if t is not None).replace(hour=0, minute=0, second=0, microsecond=0)
+    store = new_run_dir(spark, "warehouse")
+    earlier = warehouse.up_to(raw, day - datetime.timedelta(microseconds=1))
+    warehouse.refresh(spark, earlier, store, 1, report=False)
+    return freshness.warehouse_freshness(spark, store, newest)

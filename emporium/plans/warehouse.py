@@ -16,7 +16,7 @@ model's previous version.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +30,6 @@ from emporium.sources import versions
 from emporium.specs import INGESTED_AT, RAW_TABLES
 
 
-class RefreshStopped(RuntimeError):
-    """Raised when a refresh stops after its budget of model writes."""
-
-
 def _ingest_col(name: str) -> str:
     return INGESTED_AT if name in RAW_TABLES else "ingested_at"
 
@@ -154,44 +150,37 @@ def _incremental(run: _Run, model: Model, prev: DataFrame, prev_wave: int) -> Da
 
 
 def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, wave: int,
-            refresh_affected: bool = False, stop_after: int | None = None,
-            report: bool = True) -> DataFrame | None:
+            refresh_affected: bool = False, report: bool = True,
+            after_write: Callable[[str], None] | None = None) -> DataFrame | None:
     """Refresh every model for one wave and report (model, row_count).
 
     ``raw`` maps each raw table name to its DataFrame. Waves must increase
     between runs. Models of one dependency level are written concurrently.
-    ``stop_after`` ends the run with ``RefreshStopped`` once that
-    many models have been written (an operator's budget; rerunning the same
-    wave resumes where it stopped). With ``report=False`` nothing is counted
-    and None is returned.
+    ``after_write(model)`` is called after each model's write, from the thread
+    that wrote it. An exception there, as any other, ends the run after the
+    current level, and rerunning the same wave resumes with the models still to
+    be written. With ``report=False`` nothing is counted and None is returned.
     """
     run = _Run(spark, raw, root, wave, refresh_affected)
 
-    def refresh_one(model: Model) -> bool:
+    def refresh_one(model: Model) -> None:
         done = versions.latest(root, model.name)
         if done is not None and done.wave >= wave:
             if done.wave > wave:
                 raise ValueError(f"{model.name} already has wave {done.wave} > {wave}")
-            return False
+            return
         if done is None:
             out = model.build(*[run.current(i) for i in model.inputs])
         else:
             out = _incremental(run, model, versions.read_version(spark, done), done.wave)
         if out is None:
-            return False
+            return
         versions.write_version(out, root, model.name, wave)
-        return True
-
-    if stop_after is not None:
-        # A budgeted run writes one model at a time so it stops at a clean point.
-        written = 0
-        for model in MODELS:
-            written += refresh_one(model)
-            if written >= stop_after:
-                raise RefreshStopped(f"stopped after {written} model writes in wave {wave}")
-    else:
-        for level in levels():
-            run_all([lambda m=m: refresh_one(m) for m in level])
+        if after_write is not None:
+            after_write(model.name)
+
+    for level in levels():
+        run_all([lambda m=m: refresh_one(m) for m in level])
     return row_counts(spark, root) if report else None
 
 
@@ -246,17 +235,14 @@ def _row_counts_sql() -> str:
 FULL_BUILD_ROW_COUNTS_SQL = _row_counts_sql()
 
 
-def _first_build_sql(name: str, cut: str) -> str:
+def first_build_sql(name: str, cut: str) -> str:
     """A model's SQL over raw rows ingested at or before the cut (a SQL expression)."""
     import re
 
     from emporium.plans.model_sql import model_query
-    sql = model_query(name)
-    for table in RAW_TABLES:
-        sql = re.sub(rf"\bFROM {table}\b",
-                     f"FROM (SELECT * FROM {table} WHERE _ingested_at <= {cut}) AS {table}",
-                     sql)
-    return sql
+    return re.sub(rf"\bFROM ({'|'.join(RAW_TABLES)})\b",
+                  lambda m: f"FROM (SELECT * FROM {m[1]} WHERE _ingested_at <= {cut}) AS {m[1]}",
+                  model_query(name))
 
 
 MIDPOINT_CUT_SQL = ("(SELECT min(_ingested_at) + (max(_ingested_at) - min(_ingested_at)) / 2 "
@@ -265,7 +251,7 @@ MIDPOINT_CUT_SQL = ("(SELECT min(_ingested_at) + (max(_ingested_at) - min(_inges
 
 def _incremental_facts_sql() -> str:
     from emporium.plans.model_sql import model_query
-    first = _first_build_sql("fact_orders", MIDPOINT_CUT_SQL)
+    first = first_build_sql("fact_orders", MIDPOINT_CUT_SQL)
     return (f"WITH first AS ({first}), full_fact AS ({model_query('fact_orders')}), "
             f"orders AS ({model_query('silver_orders')}), "
             "fresh AS (SELECT o.order_id FROM orders o "

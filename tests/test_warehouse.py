@@ -77,8 +77,15 @@ def test_stopped_wave_resumes_to_the_uninterrupted_result(spark, raw, cut, incre
     uninterrupted = incremental[0]
     store = new_run_dir(spark, "test-stop")
     warehouse.refresh(spark, warehouse.up_to(raw, cut), store, 1)
-    with pytest.raises(warehouse.RefreshStopped):
-        warehouse.refresh(spark, raw, store, 2, stop_after=7)
+
+    def stop(model):
+        if model == "silver_orders":
+            raise InterruptedError(model)
+
+    with pytest.raises(InterruptedError):
+        warehouse.refresh(spark, raw, store, 2, after_write=stop)
+    assert versions.latest(store, "silver_orders").wave == 2
+    assert versions.latest(store, "fact_orders").wave == 1
     warehouse.refresh(spark, raw, store, 2)
     for name in MODEL_NAMES:
         assert _same(warehouse.read_model(spark, store, name),
