@@ -8,15 +8,17 @@ with more fields than words, like a row of figures, is its own template. Templat
 are boilerplate, and their lines are dropped everywhere.
 
 Copies of a document share all their templates and must not be mistaken for
-boilerplate. So what counts is not documents but independent places: documents
-of different shape (line lengths in tokens) in which the line also has different
-neighbours. Small bitmaps count these, and one aggregation with partial sums
-does it all.
+boilerplate. So what counts is not documents but independent places. Lines that
+recur in documents of different shape (line lengths in tokens) form blocks, and
+a block's places differ in the line before or after the whole block. Blank lines
+are skipped. A text that differs from recurring lines only in single short lines
+may be an edited copy and is no evidence. Small bitmaps count the places, in
+aggregations with partial sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.expressions import let
@@ -41,23 +43,28 @@ def _template(tokens: Column) -> Column:
     return F.when(F.get(tokens, F.lit(0)) != "", F.xxhash64(F.size(tokens), known))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_key, at, words, template, previous, following, shape), one row per line."""
+def _parsed(docs: DataFrame) -> DataFrame:
+    """(doc_key, shape, lines) of each document; lines are (at, words, template), without blank ones."""
     parsed = docs.select(
         F.xxhash64("doc_id", "text").alias("doc_key"),
         F.transform(F.split("text", "\n"),
-                    lambda line: let(_tokens(line), _with_tokens)).alias("lines"))
-    shape = F.xxhash64(F.transform("lines", lambda x: x["words"]))
-    return parsed.select("doc_key", "lines", shape.alias("shape"),
-                         F.posexplode("lines").alias("at", "line")) \
-        .select("doc_key", "at", "line.words", "line.template", "shape",
-                F.get("lines", F.col("at") - 1)["template"].alias("previous"),
-                F.get("lines", F.col("at") + 1)["template"].alias("following")) \
-        .where(F.col("template").isNotNull())
+                    lambda line, at: let(_tokens(line), lambda t: _with_tokens(t, at))).alias("lines"))
+    return parsed.select("doc_key", F.xxhash64(F.transform("lines", lambda x: x["words"])).alias("shape"),
+                         F.filter("lines", lambda x: x["template"].isNotNull()).alias("lines"))
 
 
-def _with_tokens(tokens: Column) -> Column:
-    return F.struct(F.size(tokens).alias("words"), _template(tokens).alias("template"))
+def _lines(parsed: DataFrame) -> DataFrame:
+    """One row per line: its place among the document's lines, its neighbours, and the document's size."""
+    near = lambda step: F.get("lines", F.col("place") + step)["template"]
+    total = F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"])
+    return parsed.select("doc_key", "shape", "lines", F.size("lines").alias("doc_lines"), total.alias("doc_words"),
+                         F.posexplode("lines").alias("place", "line")) \
+        .select("doc_key", "shape", "doc_lines", "doc_words", "place", "line.*",
+                near(-1).alias("previous"), near(1).alias("following"))
+
+
+def _with_tokens(tokens: Column, at: Column) -> Column:
+    return F.struct(at.alias("at"), F.size(tokens).alias("words"), _template(tokens).alias("template"))
 
 
 def _several(name: str) -> Column:
@@ -68,24 +75,52 @@ def _several(name: str) -> Column:
     return F.greatest(bitmap(1), bitmap(2))
 
 
-def boilerplate_templates(lines: DataFrame, total: int, min_places: int = 3, short_words: int = 5,
+def _recurring(parsed: DataFrame, min_places: int) -> DataFrame:
+    """The lines whose template occurs in ``min_places`` documents of different shape, once per document and place."""
+    templates = parsed.select("shape", F.explode("lines.template").alias("template")) \
+        .groupBy("template").agg(_several("shape").alias("shapes")) \
+        .where(F.col("shapes") >= min_places).select("template", F.lit(True).alias("recurs"))
+    return spread_lookup(_lines(parsed), templates, ["template"], F.col("doc_key")).where("recurs").drop("recurs") \
+        .repartition("doc_key").dropDuplicates(["doc_key", "place"])
+
+
+def _in_blocks(recurring: DataFrame) -> DataFrame:
+    """Add ``before`` and ``after``, the lines around each line's block, and ``own``.
+
+    ``own`` tells whether the document has text of its own: two lines in a row
+    that do not recur, or at least half of its words.
+    """
+    doc = Window.partitionBy("doc_key")
+    ordered = doc.orderBy("place")
+    block = Window.partitionBy("doc_key", "block")
+    gap = F.greatest(F.col("place") - F.coalesce(F.lag("place").over(ordered), F.lit(-1)),
+                     F.coalesce(F.lead("place").over(ordered), F.col("doc_lines")) - F.col("place")) - 1
+    return recurring.withColumn("gap", gap) \
+        .withColumn("block", F.col("place") - F.row_number().over(ordered)) \
+        .withColumn("own", (F.max("gap").over(doc) >= 2)
+                    | (F.sum("words").over(doc) * 2 <= F.col("doc_words"))) \
+        .withColumn("before", F.min_by("previous", "place").over(block)) \
+        .withColumn("after", F.max_by("following", "place").over(block))
+
+
+def boilerplate_templates(recurring: DataFrame, total: int, min_places: int = 3, short_words: int = 5,
                           short_places: int = 20, short_share: float = 0.001) -> DataFrame:
-    """Templates of ``lines`` that recur in at least ``min_places`` independent places.
+    """Templates of ``recurring`` lines whose blocks stand in at least ``min_places`` independent places.
 
     Lines of fewer than ``short_words`` tokens also recur by chance. They need
     ``short_places`` places and must occur in ``short_share`` of all ``total`` documents;
     single tokens are never boilerplate.
     """
-    places = F.least(_several("shape"), F.greatest(_several("previous"), _several("following")))
-    return lines.groupBy("template").agg(
+    places = F.least(_several("shape"), F.greatest(_several("before"), _several("after")))
+    return _in_blocks(recurring).where("own").groupBy("template").agg(
         F.max("words").alias("words"), F.count(F.lit(1)).alias("lines"), places.alias("places")) \
         .where(F.when(F.col("words") >= short_words, F.col("places") >= min_places)
                .otherwise((F.col("words") > 1) & (F.col("places") >= short_places)
                           & (F.col("lines") >= short_share * total))) \
-        .select("template", F.lit(True).alias("recurs"))
+        .select("template", F.lit(True).alias("boilerplate"))
 
 
-def without_boilerplate(docs: DataFrame, **thresholds) -> DataFrame:
+def without_boilerplate(docs: DataFrame, min_places: int = 3, **thresholds) -> DataFrame:
     """The documents without boilerplate lines, and ``dropped_lines``, how many went.
 
     Every row stays, with its columns; ``n_chars`` follows the new text. Texts
@@ -95,10 +130,10 @@ def without_boilerplate(docs: DataFrame, **thresholds) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     # Parsing is the larger part of the work, so it is done once. No text is stored.
-    lines = _lines(docs).checkpoint()
-    templates = boilerplate_templates(lines, docs.count(), **thresholds)
-    marked = spread_lookup(lines.select("doc_key", "at", "template"), templates, ["template"],
-                           F.col("doc_key")).where("recurs")
+    recurring = _recurring(_parsed(docs).checkpoint(), min_places).checkpoint()
+    templates = boilerplate_templates(recurring, docs.count(), min_places, **thresholds)
+    marked = spread_lookup(recurring.select("doc_key", "at", "template"), templates, ["template"],
+                           F.col("doc_key")).where("boilerplate")
     drops = marked.groupBy("doc_key").agg(F.collect_set("at").alias("_drop"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_drop", i))
     columns = [F.char_length("text").cast("long").alias(c) if c == "n_chars" else F.col(c)
