@@ -64,7 +64,10 @@ def _lines(parsed: DataFrame) -> DataFrame:
 
 
 def _with_tokens(tokens: Column, at: Column) -> Column:
-    return F.struct(at.alias("at"), F.size(tokens).alias("words"), _template(tokens).alias("template"))
+    # A lone bracket or figure says nothing about where a line comes from: no words.
+    words = F.when((F.size(tokens) > 2) | F.exists(tokens, lambda t: F.regexp_like(t, F.lit(r"\p{L}"))),
+                   F.size(tokens)).otherwise(0)
+    return F.struct(at.alias("at"), words.alias("words"), _template(tokens).alias("template"))
 
 
 def _several(name: str) -> Column:
@@ -103,24 +106,35 @@ def _in_blocks(recurring: DataFrame) -> DataFrame:
         .withColumn("after", F.max_by("following", "place").over(block))
 
 
-def boilerplate_templates(recurring: DataFrame, total: int, min_places: int = 3, short_words: int = 5,
-                          short_places: int = 20, short_share: float = 0.001) -> DataFrame:
+def boilerplate_templates(recurring: DataFrame, min_places: int = 3, short_words: int = 5,
+                          short_places: int = 20) -> DataFrame:
     """Templates of ``recurring`` lines whose blocks stand in at least ``min_places`` independent places.
 
-    Lines of fewer than ``short_words`` tokens also recur by chance. They need
-    ``short_places`` places and must occur in ``short_share`` of all ``total`` documents;
-    single tokens are never boilerplate.
+    Lines of fewer than ``short_words`` words also recur by chance and need
+    ``short_places`` places. Lines without words never count by themselves.
     """
     places = F.least(_several("shape"), F.greatest(_several("before"), _several("after")))
     return _in_blocks(recurring).where("own").groupBy("template").agg(
-        F.max("words").alias("words"), F.count(F.lit(1)).alias("lines"), places.alias("places")) \
-        .where(F.when(F.col("words") >= short_words, F.col("places") >= min_places)
-               .otherwise((F.col("words") > 1) & (F.col("places") >= short_places)
-                          & (F.col("lines") >= short_share * total))) \
+        F.max("words").alias("words"), places.alias("places")) \
+        .where((F.col("words") > 0) & (F.col("places") >= F.when(
+            F.col("words") >= short_words, min_places).otherwise(short_places))) \
         .select("template", F.lit(True).alias("boilerplate"))
 
 
-def without_boilerplate(docs: DataFrame, min_places: int = 3, **thresholds) -> DataFrame:
+def _dropped(recurring: DataFrame, templates: DataFrame, short_words: int) -> DataFrame:
+    """Lines of boilerplate templates, and the short recurring lines that stand next to them."""
+    marked = spread_lookup(recurring.select("doc_key", "at", "place", "words", "template"), templates,
+                           ["template"], F.col("doc_key")) \
+        .where(F.col("boilerplate") | (F.col("words") < short_words))
+    # Lines without a gap between them share the difference of place and row number.
+    stretch = F.col("place") - F.row_number().over(Window.partitionBy("doc_key").orderBy("place"))
+    return marked.withColumn("stretch", stretch) \
+        .withColumn("sure", F.max("boilerplate").over(Window.partitionBy("doc_key", "stretch"))) \
+        .where("sure")
+
+
+def without_boilerplate(docs: DataFrame, min_places: int = 3, short_words: int = 5,
+                        short_places: int = 20) -> DataFrame:
     """The documents without boilerplate lines, and ``dropped_lines``, how many went.
 
     Every row stays, with its columns; ``n_chars`` follows the new text. Texts
@@ -131,9 +145,8 @@ def without_boilerplate(docs: DataFrame, min_places: int = 3, **thresholds) -> D
     shared_dir(docs.sparkSession)
     # Parsing is the larger part of the work, so it is done once. No text is stored.
     recurring = _recurring(_parsed(docs).checkpoint(), min_places).checkpoint()
-    templates = boilerplate_templates(recurring, docs.count(), min_places, **thresholds)
-    marked = spread_lookup(recurring.select("doc_key", "at", "template"), templates, ["template"],
-                           F.col("doc_key")).where("boilerplate")
+    templates = boilerplate_templates(recurring, min_places, short_words, short_places)
+    marked = _dropped(recurring, templates, short_words)
     drops = marked.groupBy("doc_key").agg(F.collect_set("at").alias("_drop"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_drop", i))
     columns = [F.char_length("text").cast("long").alias(c) if c == "n_chars" else F.col(c)
