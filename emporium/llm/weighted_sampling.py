@@ -1,15 +1,15 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of terms, its words, each weighted by how often it occurs. A hash of the term yields two gamma
-variates and a uniform one, and with the weight these give the term's sample.
-Smaller samples win, and a term wins with a probability in proportion to its
-weight, in the same way for every text. So the share of equal winners in two
-fingerprints estimates the generalised Jaccard similarity of the texts, the sum
-of the smaller weights over the sum of the larger.
-
-Terms are dealt to ``BINS`` bins by hash and each bin has one winner, so a term
-is sampled once and not once per bin. Bins that stay empty in both texts do not
-count.
+A text is a bag of terms, its words, each weighted by how often it occurs. For
+each of ``SAMPLES`` samples, every unit of a term's weight has a hash of its own,
+the same in every text, and the smallest hash of the text wins. So a term wins
+with a probability in proportion to its weight, and a heavier term keeps the
+hashes of a lighter one. The share of equal winners in two fingerprints
+estimates the generalised Jaccard similarity of the texts, the sum of the smaller
+weights over the sum of the larger, with a standard error of 0.06 at most.
+
+Weights are whole numbers, so hashing each unit is exact, and for each it takes
+less time than the logarithms that samples for fractional weights need.
 """
 
 from __future__ import annotations
@@ -20,46 +20,29 @@ from pyspark.sql import functions as F
 from emporium.operators.ordering import with_positions
 
 SPACE = r"[\x20\x09-\x0D]+"
-BINS = 64
-NAME_BITS = 25  # of a winner's 31 bits; the bin's number comes first
-
-
-def _uniform(term: Column, seed: int) -> Column:
-    return (F.shiftrightunsigned(F.xxhash64(term, F.lit(seed)), 11).cast("double") + 0.5) * 2.0 ** -53
-
-
-def _gamma(term: Column, seed: int) -> Column:
-    """A gamma variate of shape 2: the sum of two exponential ones."""
-    return -F.log(_uniform(term, seed) * _uniform(term, seed + 1))
+SAMPLES = 64
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """(key, fingerprint) of (key, text): each key's winners, ordered by bin.
+    """(key, fingerprint) of (key, text): each key's winners as positive ints, one per sample.
 
-    A winner is a positive int with its bin's number in front. Rows with the
-    same key count once; texts without words have no row. The texts are dealt
-    out by key once, and all grouping then happens where they lie.
+    Rows with the same key count once; texts without words have no row. The
+    texts are dealt out by key once, and all grouping then happens where they lie.
     """
     counted = texts.dropDuplicates(["key"]).select("key", F.explode(F.split("text", SPACE)).alias("word")) \
         .where("word <> ''").select("key", F.xxhash64("word").alias("term")) \
         .groupBy("key", "term").agg(F.count(F.lit(1)).alias("weight"))
-    steps = F.floor(F.log(F.col("weight").cast("double")) / F.col("r") + F.col("b")).cast("double")
-    sample = F.log(_gamma(F.col("term"), 3)) - F.col("r") * (steps - F.col("b") + 1)
-    # The logarithm of a sample lies between about -90 and 5. As a long it
-    # sorts alike, and equal longs stand for equal terms at equal weight steps.
-    return counted.withColumn("r", _gamma(F.col("term"), 1)).withColumn("b", _uniform(F.col("term"), 5)) \
-        .groupBy("key", F.pmod("term", F.lit(BINS)).alias("bin")) \
-        .agg(F.min((sample * 2.0 ** 50).cast("long")).alias("least")) \
-        .groupBy("key").agg(F.sort_array(F.collect_list(
-            (F.shiftleft("bin", NAME_BITS) + F.pmod(F.xxhash64("least"), F.lit(1 << NAME_BITS)))
-            .cast("int"))).alias("fingerprint"))
+    units = counted.select("key", "term", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))).alias("unit")) \
+        .select("key", F.xxhash64("term", "unit").alias("unit"))
+    least = units.groupBy("key").agg(*[F.min(F.xxhash64("unit", F.lit(i))).alias(f"least_{i}") for i in range(SAMPLES)])
+    return least.select("key", F.array(*[F.pmod(f"least_{i}", F.lit(1 << 31)).cast("int")
+                                         for i in range(SAMPLES)]).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of equal winners among the bins that either has; 1 for two texts without words."""
-    bins = lambda a: F.transform(a, lambda s: F.shiftright(s, NAME_BITS))
-    used = F.size(F.array_union(bins(one), bins(other)))
-    return F.when(used == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / used)
+    """Share of samples with equal winners; 1 for two texts without words, 0 if only one has words."""
+    equal = F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda same: same)
+    return F.when((F.size(one) == 0) & (F.size(other) == 0), 1.0).otherwise(F.size(equal) / SAMPLES)
 
 
 def as_text(fingerprint: Column) -> Column:
