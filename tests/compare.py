@@ -3,8 +3,15 @@
 import datetime
 import decimal
 import math
+import os
 from collections import Counter
 
+import duckdb
+
+RAW = ["raw_customers", "raw_geolocation", "raw_sellers", "raw_category_translation",
+       "raw_products", "raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews",
+       "landing_files", "extract_marks"]
+
 
 def _norm(v):
     if isinstance(v, float):
@@ -20,6 +27,16 @@ def _norm(v):
     return v
 
 
+def duck_for(folder):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in RAW:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
 def rows_of_spark(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 

@@ -1,14 +1,10 @@
 import os
 
-import duckdb
 import pytest
 
+from compare import duck_for
 from emporium.session import build_session
 
-RAW = ["raw_customers", "raw_geolocation", "raw_sellers", "raw_category_translation",
-       "raw_products", "raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews",
-       "landing_files", "extract_marks"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,16 +26,6 @@ def odd(data_root):
     return os.path.join(data_root, "odd")
 
 
-def duck_for(folder):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in RAW:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf001):
     return duck_for(sf001)

@@ -4,7 +4,7 @@ from emporium import jobs
 from emporium.plans import warehouse
 from emporium.sources import extract
 
-from compare import assert_same_rows
+from compare import assert_same_rows, duck_for
 
 CASES = [
     ("extract_by_column", extract.EXTRACT_BY_COLUMN_SQL),
@@ -51,7 +51,6 @@ def test_extract_run_numbers_and_marks(spark, sf001):
 def test_extract_run_matches_cross_check_sql(spark, data_root, folder):
     import os
 
-    from conftest import duck_for
     from emporium.sources import extract_run
     root = os.path.join(data_root, folder)
     con = duck_for(root)
