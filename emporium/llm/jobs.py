@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import line_templates, mixing, page_text, pattern_packing, personal_data, \
-    simhash, toxicity, vantage_search, web_archive, weighted_sampling
+from emporium.llm import blocked_search, filter_orders, histogram_packing, line_templates, mixing, \
+    page_text, pattern_packing, personal_data, simhash, toxicity, vantage_search, web_archive, \
+    weighted_sampling
 from emporium.sources.tables import read_parquet_table
 
 
@@ -102,3 +103,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     texts = page_text.main_texts(read_parquet_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per language, for every order in which they can run."""
+    counts = filter_orders.failure_counts(read_parquet_table(spark, folder, "documents"),
+                                          read_parquet_table(spark, folder, "labels"))
+    return filter_orders.filter_interactions(counts, "ABCDE", ["good_lost", "toxic_lost"])
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return blocked_search.ranked_documents(read_parquet_table(spark, folder, "documents"),
+                                           read_parquet_table(spark, folder, "benchmark"))
+
+
+def packed_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in sequences of 1024 byte-level tokens."""
+    return histogram_packing.pack(read_parquet_table(spark, folder, "documents"),
+                                  tokenizer_file(name="byte_bpe_50k.tiktoken"))
