@@ -2,10 +2,11 @@
 
 A refresh runs the models in dependency order. A model with no stored
 version is built in full. Otherwise only input rows strictly newer than the
-model's own latest ``ingested_at`` are transformed, and the result is upserted
-by key into the previous version and written as a new one. A model already
-committed for the current wave is skipped, so rerunning a refresh that
-stopped part-way ends exactly where an uninterrupted run ends.
+model's own latest ``ingested_at`` are transformed, and the rows of the keys they
+touch are written as a layer over the earlier ones (see ``keyed_tables``), so a
+wave writes about as much as is new. A model already committed for the current
+wave is skipped, so rerunning a refresh that stopped part-way ends exactly where
+an uninterrupted run ends.
 
 By default only the driving input triggers a refresh, so children (items,
 payments, reviews) or translations that arrive after their parent leave the
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 from emporium.functions.columns import ntz_literal
 from emporium.operators.concurrent import run_all
-from emporium.operators.upsert import high_water_mark, newer_than, upsert
+from emporium.operators.upsert import high_water_mark, newer_than
 from emporium.plans import gold
 from emporium.plans.models import BY_NAME, MODELS, Model
-from emporium.sources import versions
+from emporium.sources import keyed_tables, versions
 from emporium.specs import INGESTED_AT, RAW_TABLES
 
 
@@ -41,14 +42,10 @@ class _Run:
         self.refresh_affected = refresh_affected
 
     def current(self, name: str) -> DataFrame | None:
-        if name in RAW_TABLES:
-            return self.raw[name]
-        v = versions.latest(self.root, name)
-        return versions.read_version(self.spark, v) if v else None
+        return self.raw[name] if name in RAW_TABLES else self.at_wave(name)
 
-    def at_wave(self, name: str, wave: int) -> DataFrame | None:
-        v = versions.latest(self.root, name, at_most=wave)
-        return versions.read_version(self.spark, v) if v else None
+    def at_wave(self, name: str, wave: int | None = None) -> DataFrame | None:
+        return keyed_tables.read_table(self.spark, self.root, name, BY_NAME[name].key, wave)
 
     def mark_at(self, name: str, wave: int):
         """Latest ingestion time of an input as a model's previous version saw it."""
@@ -111,6 +108,7 @@ def _changed_product_ids(run: _Run, prev_wave: int) -> DataFrame:
 
 
 def _incremental(run: _Run, model: Model, prev: DataFrame, prev_wave: int) -> DataFrame | None:
+    """All rows of the keys that the new input rows touch; None if there are none."""
     mark = high_water_mark(prev)
     name = model.name
     if name == "fact_orders":
@@ -123,7 +121,7 @@ def _incremental(run: _Run, model: Model, prev: DataFrame, prev_wave: int) -> Da
             return None
         # Semi-join reduction: only the changed orders and their children.
         inputs = [_semi(run.current(i), keys, ["order_id"]) for i in model.inputs]
-        return upsert(prev, gold.fact_orders(*inputs), model.key)
+        return gold.fact_orders(*inputs)
     if name == "fact_order_items":
         items = run.current("silver_order_items")
         delta = newer_than(items, "ingested_at", mark)
@@ -134,8 +132,7 @@ def _incremental(run: _Run, model: Model, prev: DataFrame, prev_wave: int) -> Da
             delta = _semi(items, keys.distinct(), ["order_id", "order_item_id"])
         if delta.isEmpty():
             return None
-        return upsert(prev, gold.fact_order_items(delta, run.current("silver_orders")),
-                      model.key)
+        return gold.fact_order_items(delta, run.current("silver_orders"))
     if name in ("silver_products", "dim_products") and run.refresh_affected:
         ids = _changed_product_ids(run, prev_wave)
         source = run.current(model.driving_input)
@@ -146,7 +143,7 @@ def _incremental(run: _Run, model: Model, prev: DataFrame, prev_wave: int) -> Da
     if delta.isEmpty():
         return None
     others = [run.current(i) for i in model.inputs[1:]]
-    return upsert(prev, model.build(delta, *others), model.key)
+    return model.build(delta, *others)
 
 
 def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, wave: int,
@@ -170,12 +167,13 @@ def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, wave:
                 raise ValueError(f"{model.name} already has wave {done.wave} > {wave}")
             return
         if done is None:
-            out = model.build(*[run.current(i) for i in model.inputs])
+            versions.write_version(model.build(*[run.current(i) for i in model.inputs]),
+                                   root, model.name, wave)
         else:
-            out = _incremental(run, model, versions.read_version(spark, done), done.wave)
-        if out is None:
-            return
-        versions.write_version(out, root, model.name, wave)
+            delta = _incremental(run, model, run.current(model.name), done.wave)
+            if delta is None:
+                return
+            keyed_tables.write_changes(delta, root, model.name, model.key, wave)
         if after_write is not None:
             after_write(model.name)
 
@@ -198,19 +196,20 @@ def levels() -> list[list[Model]]:
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """(model, row_count) of the latest version of every model."""
     def count(model: Model) -> int:
-        v = versions.latest(root, model.name)
-        return versions.read_version(spark, v).count() if v else 0
+        rows = keyed_tables.read_table(spark, root, model.name, model.key)
+        return rows.count() if rows is not None else 0
 
     counts = run_all([lambda m=m: count(m) for m in MODELS])
     return spark.createDataFrame([(m.name, n) for m, n in zip(MODELS, counts)],
                                  "model string, row_count bigint")
 
 
-def read_model(spark: SparkSession, root: str, name: str) -> DataFrame:
-    v = versions.latest(root, name)
-    if v is None:
+def read_model(spark: SparkSession, root: str, name: str, wave: int | None = None) -> DataFrame:
+    """A stored model as it is now, or as it was after a wave."""
+    rows = keyed_tables.read_table(spark, root, name, BY_NAME[name].key, wave)
+    if rows is None:
         raise ValueError(f"model {name} has not been built under {root}")
-    return versions.read_version(spark, v)
+    return rows
 
 
 def midpoint_cut(raw_orders: DataFrame):

@@ -1,11 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.plans import warehouse
+from compare import assert_same_rows, duck_for
+from emporium.plans import changes, warehouse
 from emporium.plans.catalog import Warehouse
 from emporium.plans.models import MODEL_NAMES
 from emporium.session import new_run_dir
-from emporium.sources import versions
+from emporium.sources import keyed_tables, versions
 from emporium.sources.tables import read_all_raw
 
 
@@ -102,6 +103,50 @@ def test_refresh_affected_equals_full_build(spark, raw, cut, full):
 
 def test_incremental_job_matches_cross_check_sql(spark, sf001, duck):
     from emporium import jobs
-    from compare import assert_same_rows
     assert_same_rows(jobs.refresh_warehouse_incremental(spark, sf001), duck,
                      warehouse.INCREMENTAL_FACT_ORDERS_SQL)
+
+
+def test_a_wave_with_few_new_rows_writes_few_rows(spark, raw):
+    store = new_run_dir(spark, "test-layers")
+    last = raw["raw_orders"].agg(F.max("_ingested_at")).first()[0]
+    small = {"raw_orders": raw["raw_orders"].where(F.col("_ingested_at") == F.lit(last))}
+    before = {n: df.where(F.col("_ingested_at") < F.lit(last)) for n, df in raw.items()}
+    warehouse.refresh(spark, before, store, 1, report=False)
+    warehouse.refresh(spark, before | {"raw_orders": raw["raw_orders"]}, store, 2, report=False)
+    new = small["raw_orders"].select("order_id").distinct().count()
+    for name in ("bronze_orders", "silver_orders", "fact_orders"):
+        written = versions.read_version(spark, versions.latest(store, name)).count()
+        assert written == new < versions.read_version(spark, versions.latest(store, name, 1)).count() / 5
+    assert versions.latest(store, "silver_customers").wave == 1
+
+
+def test_layers_fold_into_a_new_base(spark):
+    store = new_run_dir(spark, "test-fold")
+
+    def rows(**values):
+        return spark.createDataFrame([(k, v) for k, found in values.items() for v in found], "k string, v int")
+
+    versions.write_version(rows(a=[1], b=[2], c=[3], f=[0]), store, "t", 1)
+    keyed_tables.write_changes(rows(a=[4, 5]), store, "t", ["k"], 2)
+    keyed_tables.write_changes(rows(a=[6], d=[7]), store, "t", ["k"], 3)
+    keyed_tables.write_changes(rows(b=[8]), store, "t", ["k"], 4)
+    assert [keyed_tables.is_layer(v) for v in versions.committed_versions(store, "t")] == [False, True, True, True]
+    keyed_tables.write_changes(rows(e=[9]), store, "t", ["k"], 5)  # five rows wait over a base of four
+    assert not keyed_tables.is_layer(versions.latest(store, "t"))
+
+    def at(wave):
+        return sorted(map(tuple, keyed_tables.read_table(spark, store, "t", ["k"], wave).collect()))
+
+    assert at(2) == [("a", 4), ("a", 5), ("b", 2), ("c", 3), ("f", 0)]
+    assert at(4) == [("a", 6), ("b", 8), ("c", 3), ("d", 7), ("f", 0)]
+    assert at(None) == sorted([*at(4), ("e", 9)])
+    assert len(keyed_tables.superseded(store, "t", 5)) == 4 and not keyed_tables.superseded(store, "t", 4)
+    assert keyed_tables.changed_since(spark, store, "t", ["k"], 5) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_published_changes_match_cross_check_sql(spark, data_root, folder):
+    from emporium import jobs
+    root = f"{data_root}/{folder}"
+    assert_same_rows(jobs.warehouse_changes(spark, root), duck_for(root), changes.WAREHOUSE_CHANGES_SQL)
