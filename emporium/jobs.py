@@ -8,6 +8,7 @@ marketplace report over full builds. Nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from emporium.functions.columns import ntz_literal
 from emporium.operators.concurrent import run_all
 from emporium.operators.upsert import upsert
-from emporium.plans import analytics, bronze, end_to_end, freshness, ingestion, order_reports, \
-    quality, warehouse
+from emporium.plans import analytics, bronze, changes, end_to_end, freshness, ingestion, late_delivery, \
+    order_reports, quality, quality_waves, warehouse
 from emporium.plans.catalog import Warehouse
 from emporium.session import new_run_dir
 from emporium.sources import extract as extraction
@@ -223,6 +224,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(_silver(spark, root))
 
 
+def quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report as of each day on which rows were ingested."""
+    return quality_waves.quality_history(read_all_raw(spark, root))
+
+
 def quality_failures(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_failures(_silver(spark, root))
 
@@ -340,6 +346,14 @@ def extract_by_keyset(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def source_read_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Every source table cut into at most 16 key ranges of similar size."""
+    sources = _sources(spark, root)
+    ranges = run_all([lambda n=n, s=s: extraction.table_ranges(sources[n], s).select(
+        F.lit(n).alias("table_name"), "*") for n, s in SPECS.items()])
+    return reduce(DataFrame.unionByName, ranges)
+
+
 def assign_batches(spark: SparkSession, root: str) -> DataFrame:
     """All order items numbered into 5,000-row batches after the stored batch count."""
     s = spec("raw_order_items")
@@ -447,11 +461,14 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_end_to_end(spark: SparkSession, root: str) -> DataFrame:
-    """The whole job from empty landing, raw and warehouse areas; returns the quality report."""
-    last = read_raw(spark, root, "raw_orders").agg(F.max("_ingested_at")).first()[0]
-    run_time = last + datetime.timedelta(days=1)
-    return end_to_end.run(spark, _sources(spark, root), new_run_dir(spark, "end-to-end"),
-                          run_time)
+    """The whole job from empty landing, raw and warehouse areas; returns the quality report.
+
+    The sources are as the newest raw rows say.
+    """
+    raw = read_all_raw(spark, root)
+    last = raw["raw_orders"].agg(F.max("_ingested_at")).first()[0]
+    sources = {n: extraction.current_source_of(df, spec(n)) for n, df in raw.items()}
+    return end_to_end.run(spark, sources, new_run_dir(spark, "end-to-end"), last + datetime.timedelta(days=1))
 
 
 def buyer_seller_components(spark: SparkSession, root: str) -> DataFrame:
@@ -484,12 +501,35 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return order_reports.product_recommendations(Warehouse(spark, root))
 
 
+def order_features_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return late_delivery.order_features_at_purchase(Warehouse(spark, root))
+
+
+def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of being late for each recent order, by a model of earlier deliveries."""
+    return late_delivery.late_delivery_model(Warehouse(spark, root))
+
+
 def warehouse_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Lag of each model in a warehouse built before the latest ingestion day began."""
     raw = read_all_raw(spark, root)
     newest = freshness.newest_rows(raw)
-    day = max(t for t in newest.values() if t is not None).replace(hour=0, minute=0, second=0, microsecond=0)
     store = new_run_dir(spark, "warehouse")
-    earlier = warehouse.up_to(raw, day - datetime.timedelta(microseconds=1))
-    warehouse.refresh(spark, earlier, store, 1, report=False)
+    warehouse.refresh(spark, _before_last_day(raw, newest), store, 1, report=False)
     return freshness.warehouse_freshness(spark, store, newest)
+
+
+def _before_last_day(raw: dict[str, DataFrame], newest: dict) -> dict[str, DataFrame]:
+    """The raw rows ingested before the latest ingestion day began."""
+    day = max(t for t in newest.values() if t is not None).replace(hour=0, minute=0, second=0, microsecond=0)
+    return warehouse.up_to(raw, day - datetime.timedelta(microseconds=1))
+
+
+def warehouse_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Publish what the latest ingestion day added to or changed in each model."""
+    raw = read_all_raw(spark, root)
+    work = new_run_dir(spark, "changes")
+    store = f"{work}/warehouse"
+    warehouse.refresh(spark, _before_last_day(raw, freshness.newest_rows(raw)), store, 1, report=False)
+    warehouse.refresh(spark, raw, store, 2, refresh_affected=True, report=False)
+    return changes.publish_changes(spark, store, 1, f"{work}/published")

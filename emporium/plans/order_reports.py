@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.columns import UNKNOWN, month_text
 from emporium.operators.joins import left_join_on_present_keys
+from emporium.operators.pairs import pairs_within
 from emporium.plans.bronze import ORDER_TIMES, bronze_orders
 from emporium.plans.catalog import Warehouse
 from emporium.plans.model_sql import with_models
@@ -120,7 +121,8 @@ def product_recommendations(w: Warehouse, most: int = 10) -> DataFrame:
     """For each product, the other products that most of its shoppers bought too.
 
     Pairs form only within what one shopper bought, each once, and are counted
-    before they reach the ranking.
+    before they reach the ranking. A shopper with very many products is shared by
+    many tasks.
     """
     customers = w["silver_customers"].where("customer_unique_id IS NOT NULL") \
         .select("customer_id", "customer_unique_id")
@@ -128,9 +130,8 @@ def product_recommendations(w: Warehouse, most: int = 10) -> DataFrame:
     bought = w["silver_order_items"].where(F.col("product_id") != UNKNOWN) \
         .select("order_id", "product_id").join(orders, "order_id") \
         .select("customer_unique_id", "product_id").distinct()
-    pairs = bought.join(bought.withColumnRenamed("product_id", "other_product_id"), "customer_unique_id") \
-        .where("product_id < other_product_id") \
-        .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("shoppers"))
+    pairs = pairs_within(bought, "customer_unique_id", "product_id") \
+        .groupBy("product_id", F.col("other").alias("other_product_id")).agg(F.count(F.lit(1)).alias("shoppers"))
     both_ways = pairs.select("shoppers", F.inline(F.array(
         F.struct("product_id", "other_product_id"),
         F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id")))))

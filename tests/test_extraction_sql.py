@@ -86,3 +86,42 @@ def test_resumed_state_equals_an_uninterrupted_run(spark, sf001):
         extract_all(spark, sources, f"{work}/landing", f"{work}/state", t1, table, marks,
                     before_save=stop)
     assert state(work) == straight
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_read_ranges_share_the_rows(spark, data_root, folder):
+    import os
+
+    from emporium.specs import SPECS
+    root = os.path.join(data_root, folder)
+    con = duck_for(root)
+    found = {}
+    for r in jobs.source_read_ranges(spark, root).collect():
+        found.setdefault(r.table_name, []).append(tuple(r)[1:])
+    for name, s in SPECS.items():
+        order, key = ", ".join(extract._sort_sql(s)), extract.row_key_sql(s)
+        keys = con.execute(f"SELECT {key}, count(*) FROM {name} GROUP BY {key}, {order} ORDER BY {order}").fetchall()
+        place = {k: i for i, (k, _) in enumerate(keys)}
+        ranges = sorted(found.get(name, []))
+        assert [r[0] for r in ranges] == list(range(1, len(ranges) + 1)) and len(ranges) <= 16
+        ends = [(place[first], place[last]) for _, first, last, _ in ranges]
+        assert [i for a, b in ends for i in range(a, b + 1)] == list(range(len(keys)))
+        total, most = sum(n for _, n in keys), max((n for _, n in keys), default=0)
+        for (a, b), (*_, rows) in zip(ends, ranges):
+            assert rows == sum(n for _, n in keys[a:b + 1]) <= total / 8 + most
+
+
+def test_skewed_text_keys_are_cut_into_similar_ranges(spark):
+    """Nine in ten keys begin alike, so even cuts would give one task nearly all rows."""
+    import duckdb
+    from pyspark.sql import functions as F
+    keys = [f"shop-a-{i:05d}" if i % 10 else f"{i % 7}O'Neil{i}" for i in range(4000)] + ["shop-a-00001"] * 500
+    source = spark.createDataFrame([(k,) for k in keys], "k string").repartition(5)
+    cuts = [r.first_key for r in extract.read_ranges(source, [F.col("k")], F.col("k"), 8)
+            .orderBy("range_number").collect()][1:]
+    sizes = [source.where(r).count() for r in extract.key_ranges("k", cuts)]
+    assert sum(sizes) == len(keys) and max(sizes) <= len(keys) / 8 + 501
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT unnest($1) AS k", [keys])
+    placed = con.execute(extract.cuts_in_source_order_sql("t", "k", cuts)).fetchall()
+    assert [k for k, _ in sorted(placed, key=lambda r: r[1])] == cuts

@@ -173,3 +173,40 @@ def test_key_ranges_cover_each_row_once(spark, column, starts):
     assert len(ranges) == len(starts) + 1
     hits = sum((F.coalesce(F.expr(r), F.lit(False)).cast("int") for r in ranges), F.lit(0))
     assert [r[0] for r in df.select(hits).distinct().collect()] == [1]
+
+
+def test_pairs_of_a_heavy_group_spread_over_many_tasks(spark):
+    from itertools import combinations
+
+    from emporium.operators.pairs import pairs_within
+    groups = {"heavy": [f"p{i}" for i in range(300)], "one": ["a"], **{f"g{i}": ["x", "y", f"z{i}"] for i in range(200)}}
+    rows = spark.createDataFrame([(g, i) for g, items in groups.items() for i in items], "g string, i string")
+    found = pairs_within(rows, "g", "i", block=30)
+    got = sorted(map(tuple, found.collect()))
+    assert got == sorted((g, *sorted(pair)) for g, items in groups.items() for pair in combinations(items, 2))
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would merge tasks as small as these
+    try:
+        per_task = [r[1] for r in pairs_within(rows, "g", "i", block=30).where("g = 'heavy'")
+                    .groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(per_task) < 0.5 * sum(per_task)
+
+
+def test_only_earlier_events_are_known(spark):
+    import random
+
+    from emporium.operators.point_in_time import known_before
+    rng = random.Random(2)
+
+    def moment():
+        return T0 + datetime.timedelta(hours=rng.randrange(120))
+
+    asked = [(i, rng.choice("aab"), moment()) for i in range(200)] + [(900, None, T0), (901, "a", None), (902, "z", T0)]
+    events = [(rng.choice("aac"), moment(), rng.randrange(3)) for _ in range(400)] + [(None, T0, 5), ("a", None, 5)]
+    found = known_before(spark.createDataFrame(asked, "id int, k string, t timestamp_ntz"),
+                         spark.createDataFrame(events, "k string, t timestamp_ntz, n int"), "k", "t", ["n"])
+    want = {i: sum(n for ek, et, n in events if k and t and ek == k and et and et < t) for i, k, t in asked}
+    assert {r.id: r.n for r in found.collect()} == want
