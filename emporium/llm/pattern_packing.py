@@ -17,10 +17,10 @@ the pieces of each length then places every piece without a further shuffle.
 from __future__ import annotations
 
 import zlib
-from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched, chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,9 @@ END_ID = 1
 COARSE = 128            # coarse length classes of a sequence
 KNOWN_WORDS = 1_200_000  # words whose ids a worker process remembers
 LONG_WORD = 64          # characters from which a word is not remembered
+TEXTS_AT_ONCE = 50      # texts whose new words are encoded together
+WORD_END = "</w>"       # how the vocabulary writes the end of a word
+SENTENCE_SIGNS = ".,;:!?"
 NUMBERING_PARTS = 256   # parts of one length that are numbered independently
 
 
@@ -41,24 +44,50 @@ class WordTokenizer(dict):
 
     White space always ends a token of the vocabularies meant here (their
     pre-tokenizer drops it), so a text's ids are those of its words in order,
-    and most words have been seen before. The first ``KNOWN_WORDS`` different
-    words are remembered, among which are all the frequent ones.
+    and most words have been seen before. Words are remembered until there are
+    ``KNOWN_WORDS``, and then learned anew.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        found = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
-        ids = array("I", found).tobytes()
-        if len(self) < KNOWN_WORDS and len(word) < LONG_WORD:
+        stem = word.rstrip(SENTENCE_SIGNS)
+        if stem != word and stem.isalpha():  # letters and signs never share a token
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = self._ids(word).tobytes()
+        if len(word) < LONG_WORD:
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+    def _learn(self, words: list[str]) -> None:
+        """Encode words of letters together, and cut their ids where words end."""
+        for group in batched(words, 1000):
+            ids = self._ids(" ".join(group))
+            ends = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
+            # A word has one end or more, so equal numbers mean one each. Otherwise
+            # each word is encoded when it is looked up.
+            if len(ends) == len(group):
+                raw = ids.tobytes()
+                self.update(zip(group, [raw[start:end] for start, end in zip([0, *ends], ends)]))
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+            self[""] = b""
+        texts = [text.replace("\n", " ").split(" ") for text in texts]
+        new = {word.rstrip(SENTENCE_SIGNS) for word in filterfalse(self.__contains__, chain.from_iterable(texts))}
+        self._learn([word for word in new if word.isalpha() and len(word) < LONG_WORD and word not in self])
+        return [b"".join(map(self.__getitem__, words)) for words in texts]
 
 
 @lru_cache(maxsize=1)
@@ -84,8 +113,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 4096,
         tokenizer = tokenizer_of(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokenizer.encode(text or "") + end
+            encoded = (ids for texts in batched(batch["text"], TEXTS_AT_ONCE)
+                       for ids in tokenizer.encode(text or "" for text in texts))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
                     row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
