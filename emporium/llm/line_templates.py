@@ -2,10 +2,13 @@
 
 Lines are parsed to a fixed depth: by their number of tokens, then by their
 leading tokens, in which every token with a digit counts as a variable field.
-What follows is variable too, so lines such as "Page 3 of the yearly report of the
-board for Ann" have one template for all pages and readers. A line that leads
-with more fields than words, like a row of figures, is its own template. Templates that recur in otherwise different documents
-are boilerplate, and their lines are dropped everywhere.
+At a leaf of this tree the rest of the lines is compared in two halves. One of
+them may vary if the other agrees, so lines such as "Page 3 of the yearly report
+of the board for Ann" have one template for all pages and readers, while lines
+that merely begin alike have none in common. A line that leads with more fields
+than words, like a row of figures, is its own template. Templates that recur in
+otherwise different documents are boilerplate, and their lines are dropped
+everywhere.
 
 Copies of a document share all their templates and must not be mistaken for
 boilerplate. So what counts is not documents but independent places. Lines that
@@ -28,34 +31,49 @@ from emporium.session import shared_dir
 LEADING_TOKENS = 8
 
 
-def _tokens(line: Column) -> Column:
-    """The tokens of a line; one empty token for a blank line."""
-    return F.split(F.btrim(line, F.lit(" \t\r\f\v")), r"\s+")
+# A whole token that holds a digit.
+FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
-def _template(tokens: Column) -> Column:
-    """Hash of token count and masked leading tokens; NULL for a blank line."""
-    lead = F.slice(tokens, 1, LEADING_TOKENS)
-    is_field = lambda t: F.regexp_like(t, F.lit("[0-9]"))
-    fields = F.size(F.filter(lead, is_field))
-    masked = F.array_join(F.transform(lead, lambda t: F.when(is_field(t), "<*>").otherwise(t)), " ")
-    known = F.when(fields * 2 < F.size(lead), masked).otherwise(F.array_join(tokens, " "))
-    return F.when(F.get(tokens, F.lit(0)) != "", F.xxhash64(F.size(tokens), known))
+def _templates(line: Column, tokens: Column) -> Column:
+    """Hashes of the templates that a line may have: either half of its rest may vary.
+
+    ``tokens`` has its fields masked. NULL for a blank line.
+    """
+    lead, half = F.slice(tokens, 1, LEADING_TOKENS), F.ceil((F.size(tokens) - LEADING_TOKENS) / 2).cast("int")
+    fields = F.size(F.filter(lead, lambda t: t == "<*>"))
+    def known(part: Column, number: int) -> Column:
+        return F.xxhash64(F.size(tokens), F.lit(number), F.array_join(part, " "))
+
+    begins = known(F.slice(tokens, 1, LEADING_TOKENS + F.greatest(half, F.lit(0))), 0)
+    ends = known(F.concat(lead, F.slice(tokens, LEADING_TOKENS + 1 + half, F.size(tokens))), 1)
+    return F.when(line == "", None).when(fields * 2 >= F.size(lead), F.array(F.xxhash64(line))) \
+        .when(F.size(tokens) > LEADING_TOKENS, F.array(begins, ends)).otherwise(F.array(begins))
+
+
+def _described(line: Column, at: Column) -> Column:
+    """(at, words, templates) of a line."""
+    def described(bare: Column, tokens: Column) -> Column:
+        # A lone bracket or figure says nothing about where a line comes from: no words.
+        words = F.when((F.size(tokens) > 2) | F.regexp_like(bare, F.lit(r"\p{L}")), F.size(tokens)).otherwise(0)
+        return F.struct(at.alias("at"), words.alias("words"), _templates(bare, tokens).alias("templates"))
+
+    return let(F.btrim(line, F.lit(" \t\r\f\v")), lambda bare: let(
+        F.split(F.regexp_replace(bare, FIELD, "<*>"), r"\s+"), lambda tokens: described(bare, tokens)))
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    """(doc_key, shape, lines) of each document; lines are (at, words, template), without blank ones."""
+    """(doc_key, shape, lines) of each document; lines are (at, words, templates), without blank ones."""
     parsed = docs.select(
         F.xxhash64("doc_id", "text").alias("doc_key"),
-        F.transform(F.split("text", "\n"),
-                    lambda line, at: let(_tokens(line), lambda t: _with_tokens(t, at))).alias("lines"))
+        F.transform(F.split("text", "\n"), _described).alias("lines"))
     return parsed.select("doc_key", F.xxhash64(F.transform("lines", lambda x: x["words"])).alias("shape"),
-                         F.filter("lines", lambda x: x["template"].isNotNull()).alias("lines"))
+                         F.filter("lines", lambda x: x["templates"].isNotNull()).alias("lines"))
 
 
 def _lines(parsed: DataFrame) -> DataFrame:
     """One row per line: its place among the document's lines, its neighbours, and the document's size."""
-    near = lambda step: F.get("lines", F.col("place") + step)["template"]
+    near = lambda step: F.get(F.get("lines", F.col("place") + step)["templates"], F.lit(0))
     total = F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"])
     return parsed.select("doc_key", "shape", "lines", F.size("lines").alias("doc_lines"), total.alias("doc_words"),
                          F.posexplode("lines").alias("place", "line")) \
@@ -63,13 +81,6 @@ def _lines(parsed: DataFrame) -> DataFrame:
                 near(-1).alias("previous"), near(1).alias("following"))
 
 
-def _with_tokens(tokens: Column, at: Column) -> Column:
-    # A lone bracket or figure says nothing about where a line comes from: no words.
-    words = F.when((F.size(tokens) > 2) | F.exists(tokens, lambda t: F.regexp_like(t, F.lit(r"\p{L}"))),
-                   F.size(tokens)).otherwise(0)
-    return F.struct(at.alias("at"), words.alias("words"), _template(tokens).alias("template"))
-
-
 def _several(name: str) -> Column:
     """Number of different values, exact but for rare hash collisions up to about ten."""
     def bitmap(seed: int) -> Column:
@@ -80,11 +91,14 @@ def _several(name: str) -> Column:
 
 def _recurring(parsed: DataFrame, min_places: int) -> DataFrame:
     """The lines whose template occurs in ``min_places`` documents of different shape, once per document and place."""
-    templates = parsed.select("shape", F.explode("lines.template").alias("template")) \
+    templates = parsed.select("shape", F.explode(F.flatten("lines.templates")).alias("template")) \
         .groupBy("template").agg(_several("shape").alias("shapes")) \
         .where(F.col("shapes") >= min_places).select("template", F.lit(True).alias("recurs"))
-    return spread_lookup(_lines(parsed), templates, ["template"], F.col("doc_key")).where("recurs").drop("recurs") \
-        .repartition("doc_key").dropDuplicates(["doc_key", "place"])
+    lines = _lines(parsed).select("*", F.posexplode("templates").alias("choice", "template")).drop("templates")
+    first = Window.partitionBy("doc_key", "place").orderBy("choice")
+    return spread_lookup(lines, templates, ["template"], F.col("doc_key")).where("recurs").drop("recurs") \
+        .repartition("doc_key").withColumn("number", F.row_number().over(first)).where("number = 1") \
+        .drop("number", "choice")
 
 
 def _in_blocks(recurring: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?(?:false|until))|aria-hidden\s*=
 
 NOT_TEXT = frozenset("head nav header footer aside form button select menu dialog object audio video canvas".split())
 MAIN = frozenset(["article", "main"])
+MAIN_TAG = re.compile(r"<(?:article|main)\b", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,20 +50,38 @@ ROLES = frozenset("ad ads advert adverts advertisement advertising sponsored pro
 
 
 def _is_marked(name: str, attributes: str) -> bool:
-    if name in NOT_TEXT:
-        return True
-    if not attributes:
-        return False
-    named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return bool(ROLES.intersection(re.split(r"[^a-z]+", named))) or bool(HIDDEN.search(attributes))
+    """Whether a name, role or style says that an element is not the article."""
+    return _is_named_so(name, attributes) or bool(ROLES.intersection(re.split(r"[^a-z]+", _names(attributes))))
+
+
+def _is_named_so(name: str, attributes: str) -> bool:
+    """As ``_is_marked``, but by whole names only: "sidebar" is marked, "with-sidebar" isn't."""
+    return name in NOT_TEXT or bool(ROLES.intersection(_names(attributes).split())) or bool(HIDDEN.search(attributes))
+
+
+def _names(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if attributes else ""
 
 
 def text_blocks(html: str | None) -> list[tuple[str, bool]]:
-    """The text lines outside marked parts, and whether each lies in the main element."""
-    html = html or ""
+    """The text lines outside marked parts, and whether each lies in the main element.
+
+    Part of a name, as in "with-sidebar", marks an element too, unless this would
+    hide the page's only main elements.
+    """
+    blocks = _text_blocks(html or "", False)
+    if html and not any(inside for _, inside in blocks) and MAIN_TAG.search(html):
+        around = _text_blocks(html, True)
+        if any(inside for _, inside in around):
+            return around
+    return blocks
+
+
+def _text_blocks(html: str, seeks_main: bool) -> list[tuple[str, bool]]:
     blocks: list[tuple[str, bool]] = []
     line: list[str] = []
     skipped, depth = "", 0      # the marked element that is open, and how often its name is
+    may_hold_main = False       # whether that element ends where a main element begins
     inside = at = 0             # open main elements; end of the last piece of markup
 
     def end_line() -> None:
@@ -80,6 +99,8 @@ def text_blocks(html: str | None) -> list[tuple[str, bool]]:
         if not name:
             continue
         closing, attributes = bool(tag["close"]), tag["rest"]
+        if depth and may_hold_main and name in MAIN and not closing and not _is_named_so(name, attributes):
+            depth = 0
         if depth:
             if name == skipped:
                 restarts = not closing and name in SELF_ENDING
@@ -98,7 +119,11 @@ def text_blocks(html: str | None) -> list[tuple[str, bool]]:
             inside -= name in MAIN and inside > 0
         elif name not in VOID and not (attributes.endswith("/") and name in INLINE) \
                 and name not in ("html", "body") and _is_marked(name, attributes):
-            skipped, depth = name, 1
+            may_hold_main = seeks_main and not _is_named_so(name, attributes)
+            if may_hold_main and name in MAIN:
+                inside += 1
+            else:
+                skipped, depth = name, 1
         elif name in MAIN:
             inside += 1
     if not depth and at < len(html):

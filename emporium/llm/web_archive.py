@@ -51,7 +51,7 @@ def _record(page: dict) -> bytes:
     # Line breaks in an address would break the head.
     url = "".join((page["url"] or "").split())
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-            f"WARC-Record-ID: <urn:page:{page['page_id']}>", f"WARC-Target-URI: {url}",
+            f"WARC-Record-ID: <urn:page:{page['page_id'] or ''}>", f"WARC-Target-URI: {url}",
             f"WARC-Date: {WHEN}", f"WARC-Payload-Digest: sha256:{page['payload_digest']}"]
     if revisit:
         head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <urn:page:{page['refers_to']}>"]
@@ -94,7 +94,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             package.writestr(zipfile.ZipInfo(INDEX), "".join(index))
         yield pd.DataFrame({"package": [f"{folder}/{name}"], "records": [len(index)]})
 
-    return records.select("page_id", "url", "html", "payload_digest", "refers_to") \
+    return records.select(F.col("page_id").cast("string"), "url", "html", "payload_digest", "refers_to") \
         .mapInPandas(write, "package string, records long")
 
 
@@ -145,8 +145,9 @@ def parse_record(record: bytes) -> dict:
     http, _, payload = block.partition(b"\r\n\r\n")
     declared = fields["WARC-Payload-Digest"].removeprefix("sha256:")
 
-    def number(name: str) -> int:
-        return int(fields[name].strip("<>").rpartition(":")[2])
+    def number(name: str) -> int | None:
+        digits = fields[name].strip("<>").rpartition(":")[2]
+        return int(digits) if digits else None
 
     if fields["WARC-Type"] == "revisit":
         length = int(http.rpartition(b"Content-Length: ")[2])
@@ -177,7 +178,8 @@ def read_archives(packages: DataFrame) -> DataFrame:
                     for at, size in ranges[first:first + RECORDS_AT_ONCE]:
                         file.seek(archive + at)
                         rows.append(parse_record(gzip.decompress(file.read(size))))
-                    yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                    yield pd.DataFrame(rows, columns=columns, dtype=object) \
+                        .astype({"page_id": "Int64", "refers_to": "Int64"})
 
     return packages.select("package").mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
@@ -188,9 +190,11 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
 
     One row per page: (page_id, payload_bytes, payload_digest, record_type,
     refers_to). A NULL html is an empty payload and a NULL url an empty address.
-    Repeated rows each have a record. An empty table gives an empty result.
+    Repeated rows each have a record, and a page without a page_id is a response
+    without one. An empty table gives an empty result.
     """
     folder = new_run_dir(pages.sparkSession, "archives")
     # The list of packages is stored, so that no later step writes them anew.
     packages = write_archives(pages, folder).checkpoint()
-    return read_archives(packages.repartition("package"))
+    # Each package stays with a task of its own, as when it was written.
+    return read_archives(packages)

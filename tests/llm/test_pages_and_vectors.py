@@ -7,6 +7,7 @@ import zipfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.llm import page_text, vantage_search, web_archive
 
@@ -25,6 +26,14 @@ def test_marked_parts_are_not_text():
     assert page_text.text_blocks(None) == []
 
 
+@pytest.mark.parametrize("html", [
+    '<div class="with-sidebar"><article>Text</article></div><p>Other</p>',
+    '<div class="no-sidebar"><main>Text</main></div>',
+    '<article class="post comment-open">Text</article><div class="comments"><article>Hello</article></div>'])
+def test_part_of_a_name_hides_no_article(html):
+    assert [t for t, inside in page_text.text_blocks(html) if inside] == ["Text"]
+
+
 def test_lines_shared_with_neighbours_go(spark):
     page = "<div>Site menu</div><div>{}</div><div>{}</div><div>All about us</div>"
     rows = [(i, f"http://h.example/a/{i:02d}", page.format(f"Title {i}", f"Body of page {i}")) for i in range(20)]
@@ -64,6 +73,18 @@ def test_archives_round_trip(spark):
     assert web_archive.archive_round_trip(_pages(spark, rows).limit(0)).collect() == []
 
 
+def test_pages_without_an_id_are_archived_and_packages_read_side_by_side(spark):
+    rows = [(None, "u", "<p>x</p>" * 40), (2 ** 60 + 1, "u", "<p>x</p>" * 40), (None, None, None)]
+    rows += [(i, "u", f"page {i}" * 50) for i in range(200)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would merge tasks as small as these
+    try:
+        found = web_archive.archive_round_trip(_pages(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(str(r.page_id) for r in found) == sorted(str(r[0]) for r in rows)
+    assert len({r.task for r in found}) > 1
+
+
 @pytest.mark.parametrize("limit", [None, 10])
 def test_members_are_found_in_plain_and_64_bit_directories(limit, monkeypatch):
     if limit:  # values above it are written as 64-bit fields
