@@ -44,11 +44,11 @@ def _held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string")) % HELD_OUT_FOLDS == 0
 
 
-def scored_for_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with ``score``, from a model fitted on the folder's labels."""
+def scored_for_toxicity(spark: SparkSession, docs: DataFrame, folder: str, name: str = "score") -> DataFrame:
+    """The documents with their score as column ``name``, from a model fitted on the folder's labels."""
     labels = read_parquet_table(spark, folder, "labels").where(~_held_out())
     labelled = read_parquet_table(spark, folder, "documents")
-    return toxicity.with_toxicity(docs, toxicity.fit(labelled, labels))
+    return toxicity.with_toxicity(docs, toxicity.fit(labelled, labels), name)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

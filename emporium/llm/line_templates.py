@@ -148,10 +148,10 @@ def _dropped(recurring: DataFrame, templates: DataFrame, short_words: int) -> Da
 
 
 def without_boilerplate(docs: DataFrame, min_places: int = 3, short_words: int = 5,
-                        short_places: int = 20) -> DataFrame:
-    """The documents without boilerplate lines, and ``dropped_lines``, how many went.
+                        short_places: int = 20, count: str | None = "dropped_lines") -> DataFrame:
+    """The documents without boilerplate lines, and in column ``count``, if any, how many went.
 
-    Every row stays, with its columns; ``n_chars`` follows the new text. Texts
+    Every row stays, with its columns but for one named ``count``; ``n_chars`` follows the new text. Texts
     without boilerplate are unchanged, blank lines included. A text of nothing
     but boilerplate becomes empty, a NULL text stays NULL. Repeated rows are
     treated alike. An empty table gives an empty result.
@@ -162,11 +162,14 @@ def without_boilerplate(docs: DataFrame, min_places: int = 3, short_words: int =
     templates = boilerplate_templates(recurring, min_places, short_words, short_places)
     marked = _dropped(recurring, templates, short_words)
     drops = marked.groupBy("doc_key").agg(F.collect_set("at").alias("_drop"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_drop", i))
-    columns = [F.char_length("text").cast("long").alias(c) if c == "n_chars" else F.col(c)
-               for c in docs.columns if c != "dropped_lines"]
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")) \
-        .join(drops.withColumnRenamed("doc_key", "_key"), "_key", "left") \
-        .withColumn("text", F.when(F.col("_drop").isNull(), F.col("text"))
-                    .otherwise(F.array_join(kept, "\n"))) \
-        .select(*columns, F.coalesce(F.size("_drop"), F.lit(0)).alias("dropped_lines"))
+    # The document's own columns stay apart, whatever their names are.
+    found = docs.select(F.struct("*").alias("_doc"), F.xxhash64("doc_id", "text").alias("_key")) \
+        .join(drops.select(F.col("doc_key").alias("_key"), "_drop"), "_key", "left")
+    kept = F.filter(F.split("_doc.text", "\n"), lambda _, i: ~F.array_contains("_drop", i))
+    changed = found.select("_doc", "_drop", F.when(F.col("_drop").isNull(), F.col("_doc.text"))
+                           .otherwise(F.array_join(kept, "\n")).alias("_text"))
+    new = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
+    columns = [new.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns if c != count]
+    if count is not None:
+        columns.append(F.coalesce(F.size("_drop"), F.lit(0)).alias(count))
+    return changed.select(*columns)

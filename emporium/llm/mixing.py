@@ -161,15 +161,17 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     picks = taken.groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"),
                           F.col("pass").alias("_pass")) \
         .agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_parts"))
-    numbered = docs.withColumn("_size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))) \
-        .withColumn("_hash", F.xxhash64("text")) \
-        .withColumn("_row", F.row_number().over(Window.partitionBy("doc_id").orderBy("_size", "_hash")))
-    tokens = F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), F.lit(0))
+    # The document's own columns stay apart, whatever their names are.
+    numbered = docs.select(F.struct("*").alias("_doc"),
+                           F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("_size"),
+                           F.xxhash64("text").alias("_hash")) \
+        .withColumn("_row", F.row_number().over(Window.partitionBy("_doc.doc_id").orderBy("_size", "_hash")))
+    tokens = F.regexp_extract_all("_doc.text", F.lit(WORD_AND_SPACE), F.lit(0))
     # The text is cut into words once, not for each part taken from it.
     joined = let(tokens, lambda words: F.array_join(F.transform("_parts", lambda p: F.array_join(
         F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")), "")), ""))
     text = F.regexp_replace(joined, r"[\x20\x09-\x0D]+$", "")
-    return numbered.join(picks, numbered["doc_id"].eqNullSafe(picks["_id"])
-                         & (numbered["_row"] == picks["_copy"])) \
-        .withColumn("text", text) \
-        .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    changed = numbered.join(picks, F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_copy"))) \
+        .select("_doc", text.alias("_text"))
+    new = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
+    return changed.select(*[new.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns])

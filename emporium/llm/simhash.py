@@ -76,6 +76,23 @@ def _links(prints: DataFrame, radius: int) -> DataFrame:
             .where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= radius))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, radius: int) -> DataFrame:
+    """(doc_id, content, fingerprint, root, component_id) per row; ``root`` names the group itself."""
+    shared_dir(docs.sparkSession)
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("content"))
+    printed = with_fingerprint(source, "text", shingle_words, "fingerprint") \
+        .select("doc_id", "content", "fingerprint").checkpoint()
+    prints = printed.groupBy(F.col("fingerprint").alias("print")).agg(
+        F.min("doc_id").alias("first_id"))
+    components = connected_components(_links(prints, radius))
+    members = prints.join(components.withColumnRenamed("node", "print"), "print", "left") \
+        .withColumn("root", F.coalesce("component", "print"))
+    firsts = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    of_print = spread_lookup(members.select("print", "root"), firsts, ["root"], F.col("print")) \
+        .select(F.col("print").alias("fingerprint"), "root", "component_id")
+    return spread_lookup(printed, of_print, ["fingerprint"], F.col("doc_id"))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One row per input row: (doc_id, fingerprint, component_id).
@@ -87,29 +104,20 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     has none. Other columns of ``docs`` are ignored; an empty table gives an
     empty result.
     """
-    shared_dir(docs.sparkSession)
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    printed = with_fingerprint(source, "text", shingle_words, "fingerprint") \
-        .select("doc_id", "fingerprint").checkpoint()
-    prints = printed.groupBy(F.col("fingerprint").alias("print")).agg(
-        F.min("doc_id").alias("first_id"))
-    components = connected_components(_links(prints, radius))
-    members = prints.join(components.withColumnRenamed("node", "print"), "print", "left") \
-        .withColumn("root", F.coalesce("component", "print"))
-    firsts = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = spread_lookup(members.select("print", "root"), firsts, ["root"], F.col("print")) \
-        .select(F.col("print").alias("fingerprint"), "component_id")
-    return spread_lookup(printed, of_print, ["fingerprint"], F.col("doc_id"))
+    return _grouped(docs, doc_id, text, shingle_words, radius).select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest doc_id stays.
 
-    Rows that repeat a kept doc_id are repeats of that document, and one of
-    them stays. Documents without an id stay only if their group has no id.
+    Groups follow from the texts alone, so unlike documents stay also where they
+    share a doc_id or have none. Of rows with the same doc_id and text one stays.
+    An empty table gives an empty result.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, radius=radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select(F.col("doc_id").alias("_kept")).distinct()
-    chosen = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
-    return chosen.dropDuplicates(["doc_id"])
+    grouped = _grouped(docs, "doc_id", "text", shingle_words, radius)
+    kept = grouped.groupBy("root").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")).alias("first")) \
+        .select(F.col("first.doc_id").alias("kept_id"), F.col("first.content").alias("kept_content"))
+    chosen = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"])
+                       & (F.xxhash64(docs["text"]) == kept["kept_content"]), "left_semi")
+    return chosen.dropDuplicates(["doc_id", "text"])
