@@ -2,12 +2,15 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written
 as Parquet and read again as the next stage's documents, so a failed run can
-resume at the last finished stage.
+resume at the last finished stage. Documents may have further columns of any
+name. Rows without a text, without a doc_id, or with one that other rows share are
+documents like others; repeated rows are copies, of which one stays.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.llm import jobs, line_templates, mixing, pattern_packing, simhash
 from emporium.session import new_run_dir
@@ -16,13 +19,15 @@ from emporium.sources.tables import read_parquet_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, taught by the folder's labels, does not reject."""
-    scored = jobs.scored_for_toxicity(spark, docs, folder)
-    return scored.where("score < 0.5").select(*docs.columns)
+    name = "toxicity"
+    while name in docs.columns:
+        name += "_"
+    return jobs.scored_for_toxicity(spark, docs, folder, name).where(F.col(name) < 0.5).drop(name)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that recur across them."""
-    return line_templates.without_boilerplate(docs).select(*docs.columns)
+    return line_templates.without_boilerplate(docs, count=None)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
