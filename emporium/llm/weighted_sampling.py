@@ -1,15 +1,14 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text is a bag of terms, its words, each weighted by how often it occurs. For
-each of ``SAMPLES`` samples, every unit of a term's weight has a hash of its own,
-the same in every text, and the smallest hash of the text wins. So a term wins
-with a probability in proportion to its weight, and a heavier term keeps the
-hashes of a lighter one. The share of equal winners in two fingerprints
-estimates the generalised Jaccard similarity of the texts, the sum of the smaller
-weights over the sum of the larger, with a standard error of 0.06 at most.
-
-Weights are whole numbers, so hashing each unit is exact, and for each it takes
-less time than the logarithms that samples for fractional weights need.
+each of ``SAMPLES`` samples, a term draws two gamma variates and a shift from its
+hash, the same in every text. They set levels for its weight, evenly spaced in
+the logarithm, and a random cost that falls as the level rises; the cheapest term
+of a text wins. So a term wins with a probability in proportion to its weight,
+and two texts have the same winner at the same level with a probability of their
+generalised Jaccard similarity: the sum of the smaller weights over the sum of
+the larger. The share of equal winners estimates it with a standard error of
+0.06 at most.
 """
 
 from __future__ import annotations
@@ -23,20 +22,43 @@ SPACE = r"[\x20\x09-\x0D]+"
 SAMPLES = 64
 
 
+def _gamma(bits: Column) -> Column:
+    """A variate of the gamma distribution with shape 2 from the two halves of a hash."""
+    halves = F.shiftrightunsigned(bits, 32), bits.bitwiseAND(F.lit(0xFFFFFFFF))
+    high, low = ((half + 0.5) / 2.0 ** 32 for half in halves)
+    return -F.log(high * low)
+
+
+def _cost(sample: int) -> Column:
+    """The logarithm of a term's cost in a sample; equal costs mean the same term at the same level."""
+    step, price, shift = (F.xxhash64("term", F.lit(3 * sample + i)) for i in range(3))
+    step, shift = _gamma(step), F.shiftrightunsigned(shift, 11) / 2.0 ** 53
+    level = F.floor(F.col("log_weight") / step + shift)
+    return F.log(_gamma(price)) - step * (level - shift + 1)
+
+
+def signatures(weighted: DataFrame) -> DataFrame:
+    """(key, fingerprint) of (key, term, weight): each key's winners as positive ints, one per sample.
+
+    A key has each term once. Weights may be fractions; terms without a positive
+    weight don't count, and keys without other terms have no row.
+    """
+    least = weighted.where("weight > 0").select("key", "term", F.log("weight").alias("log_weight")) \
+        .groupBy("key").agg(*[F.min(_cost(i)).alias(f"least_{i}") for i in range(SAMPLES)])
+    return least.select("key", F.array(*[F.pmod(F.xxhash64(f"least_{i}"), F.lit(1 << 31)).cast("int")
+                                         for i in range(SAMPLES)]).alias("fingerprint"))
+
+
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """(key, fingerprint) of (key, text): each key's winners as positive ints, one per sample.
+    """(key, fingerprint) of (key, text), with each word weighted by its count.
 
     Rows with the same key count once; texts without words have no row. The
     texts are dealt out by key once, and all grouping then happens where they lie.
     """
-    counted = texts.dropDuplicates(["key"]).select("key", F.explode(F.split("text", SPACE)).alias("word")) \
-        .where("word <> ''").select("key", F.xxhash64("word").alias("term")) \
-        .groupBy("key", "term").agg(F.count(F.lit(1)).alias("weight"))
-    units = counted.select("key", "term", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))).alias("unit")) \
-        .select("key", F.xxhash64("term", "unit").alias("unit"))
-    least = units.groupBy("key").agg(*[F.min(F.xxhash64("unit", F.lit(i))).alias(f"least_{i}") for i in range(SAMPLES)])
-    return least.select("key", F.array(*[F.pmod(f"least_{i}", F.lit(1 << 31)).cast("int")
-                                         for i in range(SAMPLES)]).alias("fingerprint"))
+    return signatures(
+        texts.dropDuplicates(["key"]).select("key", F.explode(F.split("text", SPACE)).alias("word"))
+        .where("word <> ''").select("key", F.xxhash64("word").alias("term"))
+        .groupBy("key", "term").agg(F.count(F.lit(1)).alias("weight")))
 
 
 def likeness(one: Column, other: Column) -> Column:
