@@ -20,6 +20,7 @@ from emporium.operators.ordering import with_positions
 
 SPACE = r"[\x20\x09-\x0D]+"
 SAMPLES = 64
+BATCH = 2  # samples drawn by one row: code for all of them at once would be too long to be compiled well
 
 
 def _gamma(bits: Column) -> Column:
@@ -31,7 +32,7 @@ def _gamma(bits: Column) -> Column:
 
 def _cost(sample: int) -> Column:
     """The logarithm of a term's cost in a sample; equal costs mean the same term at the same level."""
-    step, price, shift = (F.xxhash64("term", F.lit(3 * sample + i)) for i in range(3))
+    step, price, shift = (F.xxhash64("term", "batch", F.lit(3 * sample + i)) for i in range(3))
     step, shift = _gamma(step), F.shiftrightunsigned(shift, 11) / 2.0 ** 53
     level = F.floor(F.col("log_weight") / step + shift)
     return F.log(_gamma(price)) - step * (level - shift + 1)
@@ -43,10 +44,12 @@ def signatures(weighted: DataFrame) -> DataFrame:
     A key has each term once. Weights may be fractions; terms without a positive
     weight don't count, and keys without other terms have no row.
     """
-    least = weighted.where("weight > 0").select("key", "term", F.log("weight").alias("log_weight")) \
-        .groupBy("key").agg(*[F.min(_cost(i)).alias(f"least_{i}") for i in range(SAMPLES)])
-    return least.select("key", F.array(*[F.pmod(F.xxhash64(f"least_{i}"), F.lit(1 << 31)).cast("int")
-                                         for i in range(SAMPLES)]).alias("fingerprint"))
+    batches = F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // BATCH - 1))).alias("batch")
+    least = weighted.where("weight > 0").select("key", "term", F.log("weight").alias("log_weight"), batches) \
+        .groupBy("key", "batch").agg(*[F.min(_cost(i)).alias(f"least_{i}") for i in range(BATCH)])
+    winners = F.array(*[F.pmod(F.xxhash64(f"least_{i}"), F.lit(1 << 31)).cast("int") for i in range(BATCH)])
+    return least.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("batch", winners.alias("winners")))).alias("all")) \
+        .select("key", F.flatten("all.winners").alias("fingerprint"))
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
