@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from emporium.functions.columns import ntz_literal
 from emporium.operators.concurrent import run_all
 from emporium.operators.upsert import upsert
-from emporium.plans import analytics, bronze, changes, end_to_end, freshness, ingestion, late_delivery, \
-    order_reports, quality, quality_waves, warehouse
+from emporium.plans import analytics, bronze, changes, cities, demand, end_to_end, freshness, ingestion, \
+    late_delivery, order_reports, quality, quality_waves, warehouse
 from emporium.plans.catalog import Warehouse
 from emporium.session import new_run_dir
 from emporium.sources import extract as extraction
@@ -510,6 +510,16 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     return late_delivery.late_delivery_model(Warehouse(spark, root))
 
 
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Items sold per category and month, with forecasts of past months and the next three."""
+    return demand.category_demand_forecast(Warehouse(spark, root))
+
+
+def unify_city_names(spark: SparkSession, root: str) -> DataFrame:
+    """The spelling to use for each spelling of a city's name."""
+    return cities.unify_city_names(Warehouse(spark, root))
+
+
 def warehouse_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Lag of each model in a warehouse built before the latest ingestion day began."""
     raw = read_all_raw(spark, root)
