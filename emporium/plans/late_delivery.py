@@ -13,6 +13,7 @@ from emporium.operators.joins import left_join_on_present_keys
 from emporium.operators.point_in_time import known_before
 from emporium.plans.catalog import Warehouse
 from emporium.plans.model_sql import with_models
+from emporium.session import shared_dir
 
 DELIVERIES = ("deliveries", "late")
 
@@ -125,7 +126,9 @@ def late_delivery_model(w: Warehouse, test_days: int = 90) -> DataFrame:
         F.max(_rate("seller_late", "seller_deliveries", overall)).alias("seller_rate"),
         F.max(_rate("state_late", "state_deliveries", overall)).alias("state_rate"),
         F.first("is_late").alias("is_late")).join(times, "order_id")
-    described = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(orders)
+    # Training passes over its rows many times, so the features are worked out and stored once.
+    shared_dir(w.spark)
+    described = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(orders.checkpoint())
     recent = described.where(F.col("purchased_at") >= begins)
     if 0 < overall < 1:
         learned = described.where(is_past).withColumn("label", F.col("is_late").cast("double"))

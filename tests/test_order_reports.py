@@ -44,3 +44,8 @@ def test_late_deliveries_are_predicted_better_than_by_their_share(spark, sf001):
 
     assert len(scored) > 100
     assert loss(lambda r: r.late_probability) < 0.8 * loss(lambda r: earlier)
+
+
+def test_features_are_not_worked_out_again_to_score_recent_orders(spark, sf001):
+    assert jobs.order_features_at_purchase(spark, sf001).inputFiles()
+    assert not jobs.late_delivery_model(spark, sf001).inputFiles()
