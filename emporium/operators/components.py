@@ -8,19 +8,39 @@ number of rounds grows with the logarithm of the longest chain, also when node
 names are hashes in no order along it. Labels only decrease, so the result is
 each component's smallest node. Each round's labels are checkpointed to the
 shared folder, which bounds lineage and makes a lost executor cost one round,
-not the whole history.
+not the whole history. Nodes that aren't integers are numbered in their own order
+first, so that the rounds shuffle short numbers and not names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from emporium.operators.ordering import with_positions
 from emporium.session import shared_dir
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node with an edge; component = smallest node."""
+    if all(isinstance(edges.schema[c].dataType, T.IntegralType) for c in (src, dst)):
+        return _components(edges, src, dst)
+    shared_dir(edges.sparkSession)
+    # Stored, as they are read once to number the nodes and once to use the numbers.
+    named = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where("src != dst").distinct().checkpoint()
+    nodes = named.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    numbers = with_positions(nodes, [F.col("node")], name="number").select("node", "number")
+    numbered = named
+    for end in ("src", "dst"):
+        numbered = numbered.join(numbers.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("number", f"{end}_number")
+    found = _components(numbered, "src_number", "dst_number")
+    smallest = numbers.select(F.col("number").alias("component"), F.col("node").alias("smallest"))
+    return found.withColumnRenamed("node", "number").join(smallest, "component").join(numbers, "number") \
+        .select("node", F.col("smallest").alias("component"))
+
+
+def _components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     shared_dir(edges.sparkSession)
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")) \
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))) \

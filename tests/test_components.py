@@ -1,6 +1,7 @@
 """Connected components against a brute-force union-find."""
 
 from emporium import jobs
+from emporium.operators import components
 from emporium.operators.components import connected_components
 from emporium.plans.model_sql import with_models
 
@@ -71,3 +72,18 @@ def test_buyer_seller_components_match_union_find(spark, sf001, duck):
     want = _union_find(duck.execute(sql).fetchall())
     got = {r.node: r.component for r in jobs.buyer_seller_components(spark, sf001).collect()}
     assert got == want
+
+
+def test_rounds_work_on_numbers_in_place_of_names(spark, monkeypatch):
+    types = []
+    label = components._components
+
+    def watched(edges, src, dst):
+        types.extend(edges.schema[c].dataType.typeName() for c in (src, dst))
+        return label(edges, src, dst)
+
+    monkeypatch.setattr(components, "_components", watched)
+    df = spark.createDataFrame([("b", "é"), ("é", "Z"), ("c", "d"), (None, "c")], "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {"b": "Z", "é": "Z", "Z": "Z", "c": "c", "d": "c"}
+    assert types == ["long", "long"]
