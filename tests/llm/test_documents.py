@@ -281,11 +281,19 @@ def test_rare_assigned_secrets_are_found(docs_of, count, secrets):
     key = lambda: "".join(rnd.choices("0123456789abcdef", k=40))
     docs = docs_of([(f'token = "{key()}" ' if i < secrets else "") + f"plainword{'xyz'[i % 3]} {rnd.randrange(10**14, 10**15)}"
                     for i in range(count)])
-    found = personal_data.personal_data(docs, personal_data.fit_secrets(docs, sample_docs=200))
+    found = personal_data.personal_data(docs, personal_data.fit_secrets(docs))
     assert {r.doc_id: [tuple(s) for s in r.secret] for r in found.where("size(secret) > 0").collect()} \
         == {i: [("secret", 9, 49)] for i in range(secrets)}
 
 
+def test_secrets_are_learned_from_every_document(docs_of):
+    # Invented credentials.
+    docs = docs_of([f"another harmless sentence number{'x' * (i % 50)} token={i:040x} id {i:030d}" for i in range(25_000)])
+    found = {(r.label, r.assigned): r.n for r in personal_data.secret_examples(docs).groupBy("label", "assigned")
+             .agg(F.sum("tokens").alias("n")).collect()}
+    assert found == {(1.0, 1.0): 25_000, (1.0, 0.0): 25_000, (0.0, 0.0): 25_000 + 3 + 50}
+
+
 # Odd rows and empty tables
 
 OPERATORS = {
