@@ -27,6 +27,7 @@ from emporium.operators.concurrent import run_all
 from emporium.operators.upsert import high_water_mark, newer_than
 from emporium.plans import gold
 from emporium.plans.models import BY_NAME, MODELS, Model
+from emporium.session import shared_dir
 from emporium.sources import keyed_tables, versions
 from emporium.specs import INGESTED_AT, RAW_TABLES
 
@@ -55,10 +56,17 @@ class _Run:
         df = self.at_wave(name, wave)
         return high_water_mark(df) if df is not None else None
 
+    def written_since(self, name: str, wave: int) -> DataFrame:
+        """Present rows of the keys written after a wave, which hold every row newer than it.
+
+        Only what was written since is read, not the whole table.
+        """
+        written = keyed_tables.changed_since(self.spark, self.root, name, BY_NAME[name].key, wave)
+        return self.current(name).limit(0) if written is None else written
+
     def new_rows(self, name: str, wave: int) -> DataFrame:
         """Rows of a model input added or replaced since the given wave."""
-        df = self.current(name)
-        return newer_than(df, _ingest_col(name), self.mark_at(name, wave))
+        return newer_than(self.written_since(name, wave), _ingest_col(name), self.mark_at(name, wave))
 
     def replaced_rows(self, name: str, wave: int, new: DataFrame) -> DataFrame | None:
         """Rows of the input's older version whose key now has a newer row."""
@@ -112,25 +120,28 @@ def _incremental(run: _Run, model: Model, prev: DataFrame, prev_wave: int) -> Da
     mark = high_water_mark(prev)
     name = model.name
     if name == "fact_orders":
-        orders = run.current("silver_orders")
         if run.refresh_affected:
             keys = _changed_order_ids(run, prev_wave)
         else:
-            keys = newer_than(orders, "ingested_at", mark).select("order_id")
+            keys = newer_than(run.written_since("silver_orders", prev_wave), "ingested_at", mark).select("order_id")
+        # Stored, as each of the four inputs is joined with them.
+        keys = keys.checkpoint()
         if keys.isEmpty():
             return None
         # Semi-join reduction: only the changed orders and their children.
         inputs = [_semi(run.current(i), keys, ["order_id"]) for i in model.inputs]
         return gold.fact_orders(*inputs)
     if name == "fact_order_items":
-        items = run.current("silver_order_items")
-        delta = newer_than(items, "ingested_at", mark)
+        delta = newer_than(run.written_since("silver_order_items", prev_wave), "ingested_at", mark)
         if run.refresh_affected:
+            items = run.current("silver_order_items")
             moved = run.new_rows("silver_orders", prev_wave).select("order_id")
             keys = delta.select("order_id", "order_item_id").unionByName(
-                items.join(moved, "order_id", "left_semi").select("order_id", "order_item_id"))
-            delta = _semi(items, keys.distinct(), ["order_id", "order_item_id"])
-        if delta.isEmpty():
+                items.join(moved, "order_id", "left_semi").select("order_id", "order_item_id")).distinct().checkpoint()
+            if keys.isEmpty():
+                return None
+            delta = _semi(items, keys, ["order_id", "order_item_id"])
+        elif delta.isEmpty():
             return None
         return gold.fact_order_items(delta, run.current("silver_orders"))
     if name in ("silver_products", "dim_products") and run.refresh_affected:
@@ -139,7 +150,8 @@ def _incremental(run: _Run, model: Model, prev: DataFrame, prev_wave: int) -> Da
         delta = _semi(source, ids, ["product_id"])
     else:
         source = model.driving_input
-        delta = newer_than(run.current(source), _ingest_col(source), mark)
+        rows = run.current(source) if source in RAW_TABLES else run.written_since(source, prev_wave)
+        delta = newer_than(rows, _ingest_col(source), mark)
     if delta.isEmpty():
         return None
     others = [run.current(i) for i in model.inputs[1:]]
@@ -158,6 +170,7 @@ def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, wave:
     current level, and rerunning the same wave resumes with the models still to
     be written. With ``report=False`` nothing is counted and None is returned.
     """
+    shared_dir(spark)
     run = _Run(spark, raw, root, wave, refresh_affected)
 
     def refresh_one(model: Model) -> None:

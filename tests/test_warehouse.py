@@ -150,3 +150,14 @@ def test_published_changes_match_cross_check_sql(spark, data_root, folder):
     from emporium import jobs
     root = f"{data_root}/{folder}"
     assert_same_rows(jobs.warehouse_changes(spark, root), duck_for(root), changes.WAREHOUSE_CHANGES_SQL)
+
+
+def test_a_wave_looks_for_new_rows_only_in_what_was_written_since(spark, sf001):
+    raw = read_all_raw(spark, sf001)
+    store = new_run_dir(spark, "warehouse")
+    warehouse.refresh(spark, warehouse.up_to(raw, warehouse.midpoint_cut(raw["raw_orders"])), store, 1, report=False)
+    warehouse.refresh(spark, raw, store, 2, report=False)
+    run = warehouse._Run(spark, raw, store, 3, True)
+    new = run.new_rows("silver_orders", 1)
+    assert not new.isEmpty() and all("-changes-" in f for f in new.inputFiles())
+    assert run.new_rows("silver_orders", 2).isEmpty()
