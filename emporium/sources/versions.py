@@ -69,5 +69,6 @@ def write_version(df: DataFrame, root: str, table: str, wave: int, tag: str = ""
     """Write a new version into a fresh folder; visible only once committed."""
     name = f"w{wave:06d}-{tag}{'-' if tag else ''}{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{table}/{name}"
-    df.write.mode("errorifexists").parquet(path)
+    # Most columns are keys of hexadecimal digits, which zstd halves and faster codecs don't.
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return Version(wave, name, path)
