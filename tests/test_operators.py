@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.operators.dedup import latest_per_key
+from emporium.operators.dedup import latest_per_key, newest_rows, repeats_apart
 from emporium.operators.upsert import upsert
 from emporium.plans import gold, quality
 from emporium.specs import spec
@@ -45,6 +45,16 @@ def test_newest_per_key_with_a_hot_key_matches_brute_force(spark):
     assert got == sorted(want.values())
 
 
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
+    rows = [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z"), (None, 1, "n"), (None, 3, "m"), ("c", None, "w")]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    single, repeated = repeats_apart(df, ["k"])
+    assert sorted(r.k for r in single.collect()) == ["b", "c"] and repeated.count() == 4
+    assert "hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+    assert repeats_apart(df, ["k"], most=1)[0] is None
+    assert set(map(tuple, newest_rows(df, ["k"], "t").collect())) == {rows[1], rows[2], rows[4], rows[5]}
+
+
 def test_upsert_replaces_inserts_and_is_idempotent(spark):
     target = spark.createDataFrame([("a", 1, "old"), ("b", 1, "keep")], "k string, n int, v string")
     delta = spark.createDataFrame([("a", 2, "new"), ("a", 3, "newer"), ("c", 1, "ins")],
