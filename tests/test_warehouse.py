@@ -161,3 +161,46 @@ def test_a_wave_looks_for_new_rows_only_in_what_was_written_since(spark, sf001):
     new = run.new_rows("silver_orders", 1)
     assert not new.isEmpty() and all("-changes-" in f for f in new.inputFiles())
     assert run.new_rows("silver_orders", 2).isEmpty()
+
+
+def test_a_wave_reads_earlier_models_only_where_their_rows_are_needed(spark, sf001, monkeypatch):
+    raw = read_all_raw(spark, sf001)
+    store = new_run_dir(spark, "warehouse")
+    warehouse.refresh(spark, warehouse.up_to(raw, warehouse.midpoint_cut(raw["raw_orders"])), store, 1, report=False)
+    marks, replaced = [], []
+    mark_at, replaced_rows = warehouse._Run.mark_at, warehouse._Run.replaced_rows
+    monkeypatch.setattr(warehouse._Run, "mark_at", lambda self, name, wave: (
+        marks.append(name), mark_at(self, name, wave))[1])
+    monkeypatch.setattr(warehouse._Run, "replaced_rows", lambda self, name, *others: (
+        replaced.append(name), replaced_rows(self, name, *others))[1])
+    warehouse.refresh(spark, raw, store, 2, refresh_affected=True, report=False)
+    assert sorted(marks) == sorted(n for n in MODEL_NAMES if n.startswith("bronze_"))
+    assert set(replaced) == {"silver_order_payments", "silver_order_reviews", "bronze_category_translation"}
+
+
+def test_new_rows_of_a_new_base_leave_out_unchanged_keys(spark):
+    store = new_run_dir(spark, "warehouse")
+
+    def rows(*days):
+        return spark.sql(" UNION ALL ".join(f"SELECT '{k}' AS customer_id, TIMESTAMP_NTZ'2020-01-0{d}' AS ingested_at"
+                                            for k, d in days))
+
+    versions.write_version(rows(("a", 1), ("b", 2)), store, "silver_customers", 1)
+    versions.write_version(rows(("c", 3)), store, "silver_customers", 2, keyed_tables.CHANGES)
+    run = warehouse._Run(spark, {}, store, 3, False)
+    assert [r.customer_id for r in run.new_rows("silver_customers", 1).collect()] == ["c"]
+    versions.write_version(rows(("a", 1), ("b", 4), ("c", 3)), store, "silver_customers", 3)
+    assert sorted(r.customer_id for r in run.new_rows("silver_customers", 1).collect()) == ["b", "c"]
+
+
+def test_items_without_a_number_stay_out_of_the_facts_that_follow_their_order(spark, sf001):
+    raw = read_all_raw(spark, sf001)
+    last = raw["raw_orders"].agg(F.max("_ingested_at")).first()[0]
+    nameless = F.when(F.crc32("order_id") % 3 > 0, F.col("order_item_id"))
+    raw["raw_order_items"] = raw["raw_order_items"].withColumn("order_item_id", nameless)
+    store = new_run_dir(spark, "warehouse")
+    warehouse.refresh(spark, {n: df.where(F.col("_ingested_at") < F.lit(last)) for n, df in raw.items()}, store, 1,
+                      report=False)
+    warehouse.refresh(spark, raw, store, 2, refresh_affected=True, report=False)
+    written = versions.read_version(spark, versions.latest(store, "fact_order_items"))
+    assert written.count() > 0 and written.where("order_item_id IS NULL").isEmpty()
