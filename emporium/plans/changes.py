@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.operators.concurrent import run_all
@@ -25,15 +25,20 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
     All rows of a key are compared together, whatever their order. NULL equals
     NULL, and ``ingested_at`` doesn't count. Keys that ``after`` lacks are ignored.
     """
-    values = [c for c in after.columns if c != "ingested_at"]
-    touched = before.join(after.select(*key).distinct(), list(key), "left_semi")
-    rows = touched.select(*values, F.lit(-1).alias("_side")) \
-        .unionByName(after.select(*values, F.lit(1).alias("_side"))) \
-        .groupBy(*values).agg(F.sum("_side").alias("_surplus"), F.min("_side").alias("_first"))
-    keys = rows.groupBy(*key).agg(F.bool_or(F.col("_surplus") != 0).alias("_differs"),
-                                  F.min("_first").alias("_first")).where("_differs")
-    change = F.when(F.col("_first") < 0, "changed").otherwise("new").alias("change")
-    return after.join(keys.select(*key, change), list(key))
+    key = list(key)
+    values = [c for c in after.columns if c not in (*key, "ingested_at")]
+    after = after.dropna(subset=key)
+    touched = before.join(after.select(*key), key, "left_semi")
+    # All that follows is by key, so the rows are shuffled once.
+    rows = touched.select(*after.columns, F.lit(-1).alias("_side")) \
+        .unionByName(after.withColumn("_side", F.lit(1))).repartition(*key)
+    surplus = F.sum("_side").over(Window.partitionBy(*key, *values))
+    same_key = Window.partitionBy(*key)
+    return rows.withColumn("_surplus", surplus).select(
+        *key, *values, "ingested_at", "_side",
+        F.bool_or(F.col("_surplus") != 0).over(same_key).alias("_differs"),
+        F.when(F.min("_side").over(same_key) < 0, "changed").otherwise("new").alias("change")) \
+        .where("_side > 0 AND _differs").drop("_side", "_differs")
 
 
 def row_key(model: Model):

@@ -1,3 +1,5 @@
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,3 +206,22 @@ def test_items_without_a_number_stay_out_of_the_facts_that_follow_their_order(sp
     warehouse.refresh(spark, raw, store, 2, refresh_affected=True, report=False)
     written = versions.read_version(spark, versions.latest(store, "fact_order_items"))
     assert written.count() > 0 and written.where("order_item_id IS NULL").isEmpty()
+
+
+def test_changed_rows_are_shuffled_once_and_compared_by_key(spark):
+    def rows(*found):
+        return spark.createDataFrame(
+            [(v, k, datetime.datetime(2020, 1, d)) for k, v, d in found], "v string, k string, ingested_at timestamp_ntz")
+
+    before = rows(("same", "a", 1), ("null", None, 1), ("two", "a", 1), ("two", "b", 1), ("twice", "a", 1),
+                  ("other", "a", 1), ("gone", "a", 1), (None, "a", 1))
+    after = rows(("same", "a", 2), ("null", None, 2), ("two", "b", 2), ("two", "a", 2), ("twice", "a", 2),
+                 ("twice", "a", 2), ("other", None, 2), ("fresh", "a", 2), (None, "b", 2))
+    changed = changes.changed_rows(before, after, ["k"])
+    assert changed.columns == ["k", "v", "ingested_at", "change"]
+    assert sorted((r.k, r.v, r.ingested_at.day, r.change) for r in changed.where("v IS NOT NULL").collect()) == [
+        ("fresh", "a", 2, "new"), ("twice", "a", 2, "changed"), ("twice", "a", 2, "changed")]
+    assert [(r.k, r.change) for r in changed.where("v IS NULL").collect()] == [("other", "changed")]
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    # One shuffle on each side to match the keys, and one to compare the rows.
+    assert plan.count("- Exchange hashpartitioning") == 3
