quality_history: shuffle only rows of keys that landed more than once

Symptom: To find the daily versions of each key, every row of eight tables was shuffled and sorted twice, though most keys have one row, which lasts.
Evidence: Event log over raw tables ten times sf0.1, local[8]: 415 MB shuffled, about half of it for the versions; 198 CPU seconds, 168 MB execution memory in the largest task.
Fix: Keys are counted by a hash first. Rows of single keys go on without a shuffle; only the others are compared. The hashes of repeated keys are broadcast up to two million per table; above that all rows are shuffled as before.
Effect: at 1 GB of input CPU 1641 -> 1656 s, shuffle 4.32 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.32 GB, longest task 95 -> 95 s, peak JVM execution memory of a task 705 -> 269 MB; at 6 GB of input CPU 7782 -> 7418 s, shuffle 26.23 -> 13.42 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 7.91 GB, longest task 71 -> 68 s, peak JVM execution memory of a task 2013 -> 453 MB; with hot keys, at 1 GB of input CPU 1505 -> 1469 s, shuffle 4.19 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.30 GB, longest task 86 -> 78 s, peak JVM execution memory of a task 705 -> 269 MB.

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.operators.dedup import latest_per_key
+from emporium.operators.dedup import latest_per_key, repeats_apart
 from emporium.plans import bronze, silver
 from emporium.plans.models import BY_NAME
 from emporium.plans.quality import CHECKS, checked_places, checked_values, failures, named, roles
@@ -106,9 +106,16 @@ def refresh_quality(spark: SparkSession, store: str, wave: int) -> DataFrame:
 # ---------------------------------------------------------------- history by day
 
 def daily_versions(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The row of each key that was newest at the end of a day, from day ``since`` until ``until``."""
-    newest = latest_per_key(rows.withColumn("since", F.to_date("ingested_at")), [*key, "since"], "ingested_at")
-    return newest.withColumn("until", F.lead("since").over(Window.partitionBy(*key).orderBy("since")))
+    """The row of each key that was newest at the end of a day, from day ``since`` until ``until``.
+
+    Most keys have one row, which lasts. Only the rows of other keys are shuffled.
+    """
+    single, repeated = repeats_apart(rows.withColumn("since", F.to_date("ingested_at")), key)
+    newest = latest_per_key(repeated, [*key, "since"], "ingested_at")
+    versions_of_key = newest.withColumn("until", F.lead("since").over(Window.partitionBy(*key).orderBy("since")))
+    if single is None:
+        return versions_of_key
+    return single.withColumn("until", F.lit(None).cast("date")).unionByName(versions_of_key)
 
 
 def _dated(rows: DataFrame, weight: Column, *others: str) -> DataFrame:
